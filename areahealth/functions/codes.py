@@ -99,7 +99,7 @@ def region_of_state(uf: Column | str, unknown: str | None = None) -> Column:
 def score_band(c: Column | str) -> Column:
     """Fixed-width band of a 0-100 score: ``min(5, floor(score / 20) + 1)``; null stays null."""
     x = _col(c)
-    return F.least(F.lit(5), (F.floor(x / 20) + 1).cast("int")).cast("int")
+    return F.when(x.isNotNull(), F.least(F.lit(5), (F.floor(x / 20) + 1).cast("int"))).cast("int")
 
 
 QUINTILE_LABELS = ["Muito Baixa", "Baixa", "Moderada", "Alta", "Muito Alta"]

@@ -24,7 +24,7 @@ def cents_mean(score: str) -> Column:
     The sum is exact, so the mean does not depend on summation order.
     """
     cents = F.rint(F.col(score) * 100).cast("long")
-    return F.sum(cents) / F.count(cents) / 100
+    return F.try_divide(F.sum(cents), F.count(cents)) / 100
 
 
 def series_rollup(df: DataFrame, score: str, state: str = "uf", region: str = "regiao", year: str = "ano") -> DataFrame:
@@ -121,9 +121,12 @@ def top_vulnerable(df: DataFrame, score: str, limit: int = 10, state: str = "uf"
     shuffle, so the national scope never gathers every row in one task.
     """
     scored = df.where(F.col(score).isNotNull())
-    scoped = scored.select(
-        key, F.col(score).cast("double").alias(score), F.explode(F.array(F.lit(None).cast("string"), F.col(state).cast("string"))).alias("escopo")
+    uf = F.col(state).cast("string")
+    scopes = F.concat(
+        F.array(F.lit(None).cast("string")),
+        F.when(uf.isNotNull(), F.array(uf)).otherwise(F.array().cast("array<string>")),
     )
+    scoped = scored.select(key, F.col(score).cast("double").alias(score), F.explode(scopes).alias("escopo"))
     w = Window.partitionBy("escopo").orderBy(F.col(score).desc(), F.col(key).asc())
     ranked = scoped.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit)
     return ranked.select("escopo", F.col("rank").cast("int"), key, score)

@@ -76,14 +76,14 @@ def join_capacity(panel: DataFrame, capacity: DataFrame) -> DataFrame:
     A missing area gets 0 when the snapshot has rows; a wholly empty snapshot
     gives null, so "no data" is not mistaken for "no beds".
     """
-    joined = panel.join(capacity, "codmun", "left")
-    has_any = _has_rows(capacity)
+    joined = panel.join(capacity, "codmun", "left").withColumn("__has_capacity", _has_rows(capacity))
+    has_any = F.col("__has_capacity")
     return joined.withColumns(
         {
             "leitos_sus": F.when(F.col("leitos_sus").isNotNull(), F.col("leitos_sus")).when(has_any, F.lit(0.0)),
             "medicos": F.when(F.col("medicos").isNotNull(), F.col("medicos")).when(has_any, F.lit(0).cast("long")),
         }
-    )
+    ).drop("__has_capacity")
 
 
 # --- indicator expressions ----------------------------------------------------------

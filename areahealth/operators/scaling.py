@@ -68,14 +68,16 @@ def robust_normalize(df: DataFrame, columns: Iterable[str], invert: Iterable[str
         src = c + prefer_smoothed if prefer_smoothed and (c + prefer_smoothed) in df.columns else c
         sources[c] = src
     bounds = percentile_bounds(df, [sources[c] for c in columns], low, high, approx_accuracy)
-    packed = bounds.select(F.struct(*bounds.columns).alias("b")).scalar()
+    # The subquery is placed once as a column; every bound then reads that column.
+    staged = df.withColumn("__bounds", bounds.select(F.struct(*bounds.columns).alias("b")).scalar())
+    packed = F.col("__bounds")
     new = {}
     for c in columns:
         s = sources[c]
         new[c + suffix] = normalize_column(
             F.col(s).cast("double"), packed[f"{s}_n"], packed[f"{s}_lo"], packed[f"{s}_hi"], c in invert, min_values
         )
-    return df.withColumns(new)
+    return staged.withColumns(new).drop("__bounds")
 
 
 def group_medians(df: DataFrame, columns: Iterable[str], group: str = "ano") -> DataFrame:

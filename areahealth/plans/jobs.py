@@ -9,9 +9,12 @@ their output folder from the shared folder of the session (see
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areahealth.functions.catalog import INDICATOR_NAMES
 from areahealth.operators import events, panel
 from areahealth.sources import geography, landing, population, registries
 
@@ -42,10 +45,6 @@ def mortality_counts(spark: SparkSession, root: str) -> DataFrame:
     return events.mortality_counts(deaths(spark, root))
 
 
-def _death_measure(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return mortality_counts(spark, root).select("codmunres", "ano", name)
-
-
 def infant_deaths(spark: SparkSession, root: str) -> DataFrame:
     """Deaths under one year of age per residence area and year."""
     return events.count_by_area_year(deaths(spark, root), "obitos_infantis", events.infant_death())
@@ -289,3 +288,124 @@ def indicator_panel(spark: SparkSession, root: str) -> DataFrame:
         admission_counts(spark, root),
         capacity_snapshot(spark, root),
     )
+
+
+# --- ingest to clean tables ---------------------------------------------------------
+
+
+def _ingest(spark: SparkSession, root: str, source: str, conformed: DataFrame, name: str, partition_by: list[str], out_dir: str | None) -> DataFrame:
+    """Write a conformed table partitioned for pruning, and the list of unreadable files.
+
+    Unreadable files are skipped by the scan and listed in
+    ``<out>/<name>_unreadable`` with the reason, so a bad file never stops
+    the run silently. Returns the clean table as read back.
+    """
+    import logging
+
+    from areahealth.session import shared_dir
+
+    out = out_dir or os.path.join(shared_dir(spark), "clean")
+    target = os.path.join(out, name)
+    conformed.write.mode("overwrite").partitionBy(*partition_by).parquet(target)
+    bad = landing.unreadable_files(spark, root, source)
+    bad.write.mode("overwrite").parquet(os.path.join(out, f"{name}_unreadable"))
+    n_bad = spark.read.parquet(os.path.join(out, f"{name}_unreadable")).count()
+    if n_bad:
+        logging.getLogger(__name__).warning("%d unreadable %s files listed in %s_unreadable", n_bad, source, target)
+    return spark.read.parquet(target).select(*conformed.columns)
+
+
+def ingest_death_records(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Clean per-death table partitioned by year and state."""
+    df = registries.scan_deaths(spark, root, skip_corrupt=True)
+    return _ingest(spark, root, landing.DEATHS, df, "deaths", ["ano", "uf"], out_dir)
+
+
+def ingest_birth_records(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Clean per-birth table with care flags, partitioned by year and state."""
+    df = registries.scan_births(spark, root, skip_corrupt=True).drop("dtnasc")
+    return _ingest(spark, root, landing.BIRTHS, df, "births", ["ano", "uf"], out_dir)
+
+
+def ingest_admission_records(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Clean per-admission table with diagnosis flags, partitioned by year, state and month."""
+    df = registries.scan_admissions(spark, root, skip_corrupt=True)
+    df = df.select("n_aih", "codmunres", "ano", "mes", "uf", "cid3", "val_tot", "dias", "icsap", "diabetes")
+    return _ingest(spark, root, landing.ADMISSIONS, df, "admissions", ["ano", "uf", "mes"], out_dir)
+
+
+# --- the index ----------------------------------------------------------------------
+
+
+def _published_dir(spark: SparkSession) -> str:
+    from areahealth.session import shared_dir
+
+    return os.path.join(shared_dir(spark), "published")
+
+
+def health_index_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The whole refresh: scored area-year panel, written documents, returned summaries."""
+    from areahealth.plans import refresh
+
+    scored = refresh.refresh(spark, root).checkpoint()
+    refresh.publish(scored, out_dir or _published_dir(spark))
+    return refresh.summaries(scored).select(
+        "codmun", "ano", "nome", "uf", "regiao", "populacao",
+        *INDICATOR_NAMES, "flag_mal_definidos",
+        "sub_desfechos", "sub_acesso", "sub_qualidade", "icvs", "icvs_quintil", "cluster",
+    )
+
+
+def indicator_panel_build(spark: SparkSession, root: str) -> DataFrame:
+    """The wide panel with metadata, as the refresh builds it."""
+    from areahealth.plans import refresh
+
+    return refresh.build_panel(spark, root, refresh.RefreshOptions())
+
+
+def kmeans_typology(spark: SparkSession, root: str) -> DataFrame:
+    """Latest-year k-means typology (six types, best of ten starts, seed 42) of the scored areas."""
+    from areahealth.plans import refresh
+
+    opts = refresh.RefreshOptions()
+    panel_df = refresh.build_panel(spark, root, opts).checkpoint()
+    scored = refresh.score_panel(refresh.normalise_panel(panel_df, opts), opts).checkpoint()
+    labelled = refresh.cluster_latest(scored, opts)
+    return panel.latest_slice(labelled).select(
+        "codmun", "ano", "populacao", "sub_desfechos", "sub_acesso", "sub_qualidade", "icvs", "cluster"
+    )
+
+
+def export_profiles(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write one profile document per area of the latest year and return them as read back."""
+    from areahealth.plans import refresh
+
+    paths = refresh.publish(health_index_refresh_scored(spark, root), out_dir or _published_dir(spark))
+    return spark.read.json(paths["profiles"])
+
+
+def health_index_refresh_scored(spark: SparkSession, root: str) -> DataFrame:
+    from areahealth.plans import refresh
+
+    return refresh.refresh(spark, root).checkpoint()
+
+
+def published_lookup(spark: SparkSession, root: str, code: str | None = None) -> DataFrame:
+    """Publish, read the snapshot and profiles back, and look up one area's summary.
+
+    Without ``code`` the smallest published code is looked up.
+    """
+    from areahealth.plans import refresh
+    from areahealth.sinks import published
+
+    paths = refresh.publish(health_index_refresh_scored(spark, root), _published_dir(spark))
+    return published.lookup(spark, paths["snapshot"], paths["profiles"], code)
+
+
+def index_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most vulnerable areas of the latest year by composite, nationally and per state."""
+    from areahealth.operators import explore
+    from areahealth.plans import refresh
+
+    scored = refresh.refresh(spark, root)
+    return explore.top_vulnerable(panel.latest_slice(scored), "icvs")

@@ -57,7 +57,7 @@ def snapshot_document(scored: DataFrame, names: DataFrame, fields: list[str], ke
     ``names`` gives ``(codmun, nome)``; an area without a name is labelled
     ``Município <code>``.
     """
-    latest = latest_slice(scored).join(names.select(key, "nome"), key, "left")
+    latest = latest_slice(scored).drop("nome").join(names.select(key, "nome"), key, "left")
     nome = F.coalesce(F.col("nome"), F.concat(F.lit("Município "), F.col(key)))
     summary = F.struct(nome.alias("nome"), *[F.col(f) for f in fields])
     entries = latest.agg(

@@ -57,6 +57,8 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
+        if all(isinstance(k, str) and k.isidentifier() for k in v):
+            return tuple(_norm(x) for x in v.values())
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
