@@ -20,6 +20,7 @@ from areahealth.sources import geography, landing, population, registries
 
 SNAPSHOT_YEAR = 2022
 SNAPSHOT_MONTH = 12
+MAX_RECORDS_PER_FILE = 5_000_000
 
 
 # --- ingest -----------------------------------------------------------------------
@@ -199,6 +200,13 @@ def state_bounds(spark: SparkSession, root: str) -> DataFrame:
     return geography.state_bounds(geography.parsed_features(landing.read_source(spark, root, landing.BOUNDARIES)))
 
 
+def rule_typology(spark: SparkSession, root: str) -> DataFrame:
+    """Rule-based type of every spine row from its population and region."""
+    from areahealth.operators import typology
+
+    return typology.rule_typology(population_spine(spark, root))
+
+
 # --- spine joins and indicators ---------------------------------------------------
 
 
@@ -306,7 +314,15 @@ def _ingest(spark: SparkSession, root: str, source: str, conformed: DataFrame, n
 
     out = out_dir or os.path.join(shared_dir(spark), "clean")
     target = os.path.join(out, name)
-    conformed.write.mode("overwrite").partitionBy(*partition_by).parquet(target)
+    # Rows are clustered by the partition columns so each task writes whole
+    # partitions; a row cap per file keeps a large state's partitions split.
+    (
+        conformed.repartition(*partition_by)
+        .write.mode("overwrite")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .partitionBy(*partition_by)
+        .parquet(target)
+    )
     bad = landing.unreadable_files(spark, root, source)
     bad.write.mode("overwrite").parquet(os.path.join(out, f"{name}_unreadable"))
     n_bad = spark.read.parquet(os.path.join(out, f"{name}_unreadable")).count()

@@ -54,10 +54,11 @@ def series_document(rollup: DataFrame) -> DataFrame:
 def snapshot_document(scored: DataFrame, names: DataFrame, fields: list[str], key: str = "codmun") -> DataFrame:
     """One row: latest year, sorted available years and a map of area code to summary.
 
-    ``names`` gives ``(codmun, nome)``; an area without a name is labelled
-    ``Município <code>``.
+    ``names`` gives ``(codmun, nome)`` (one name per code is kept); an area
+    without a name is labelled ``Município <code>``.
     """
-    latest = latest_slice(scored).drop("nome").join(names.select(key, "nome"), key, "left")
+    one_name = names.groupBy(key).agg(F.min("nome").alias("nome"))
+    latest = latest_slice(scored).drop("nome").join(one_name, key, "left")
     nome = F.coalesce(F.col("nome"), F.concat(F.lit("Município "), F.col(key)))
     summary = F.struct(nome.alias("nome"), *[F.col(f) for f in fields])
     entries = latest.agg(

@@ -12,9 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def snapshot_rows(spark: SparkSession, path: str) -> DataFrame:
-    """``(ano, codmun, <summary fields>)`` per area of a published snapshot."""
-    doc = spark.read.json(path)
+SUMMARY_SCHEMA = (
+    "struct<nome:string,codmunicipio:string,uf:string,regiao:string,populacao:bigint,icvs:double,"
+    "sub_desfechos:double,sub_acesso:double,sub_qualidade:double,icvs_quintil:int,cluster:int>"
+)
+
+
+def snapshot_schema(summary: str = SUMMARY_SCHEMA) -> str:
+    return f"ano int, anos array<int>, municipios map<string,{summary}>"
+
+
+def snapshot_rows(spark: SparkSession, path: str, summary: str = SUMMARY_SCHEMA) -> DataFrame:
+    """``(ano, codmun, <summary fields>)`` per area of a published snapshot.
+
+    The document is read with its schema, so the area map stays a map
+    instead of being inferred as a struct with one field per area.
+    """
+    doc = spark.read.schema(snapshot_schema(summary)).json(path)
     if "municipios" not in doc.columns:
         return spark.createDataFrame([], "ano int, codmun string")
     return doc.select(F.col("ano").cast("int").alias("ano"), F.explode("municipios").alias("codmun", "s")).select(
