@@ -82,17 +82,33 @@ def round_half_even(c: Column | str, digits: int = 2) -> Column:
     return F.when(F.isnan(x), F.lit(None).cast("double")).otherwise(F.rint(x * scale) / scale)
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def literal_map(mapping: dict[str, str]) -> Column:
+    """A map literal built as one SQL expression (one call to the JVM, not one per entry)."""
+    return F.expr("map(" + ", ".join(f"{_sql_text(k)}, {_sql_text(v)}" for k, v in mapping.items()) + ")")
+
+
+def in_list(name: str, values) -> Column:
+    """``name IN (values)`` for a named column, sent as one SQL expression.
+
+    Catalyst turns a long literal ``IN`` list into a hash-set lookup
+    (``InSet``); building it from text costs one call instead of one per value.
+    """
+    return F.expr(f"`{name}` IN (" + ", ".join(_sql_text(v) for v in values) + ")")
+
+
 def state_of_code(code: Column | str, unknown: str | None = None) -> Column:
     """Two-letter state from the first two digits of an area code."""
-    m = F.create_map(*[F.lit(x) for kv in STATE_OF_PREFIX.items() for x in kv])
-    uf = F.try_element_at(m, F.substring(_col(code), 1, 2))
+    uf = F.try_element_at(literal_map(STATE_OF_PREFIX), F.substring(_col(code), 1, 2))
     return uf if unknown is None else F.coalesce(uf, F.lit(unknown))
 
 
 def region_of_state(uf: Column | str, unknown: str | None = None) -> Column:
     """Macro-region name of a two-letter state."""
-    m = F.create_map(*[F.lit(x) for kv in REGION_OF_STATE.items() for x in kv])
-    reg = F.try_element_at(m, _col(uf))
+    reg = F.try_element_at(literal_map(REGION_OF_STATE), _col(uf))
     return reg if unknown is None else F.coalesce(reg, F.lit(unknown))
 
 

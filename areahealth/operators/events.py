@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areahealth.functions.catalog import AVOIDABLE_DEATH_CODES, LIFE_YEARS_LIMIT
+from areahealth.functions.codes import in_list
 from areahealth.sources.registries import is_physician
 
 AREA_YEAR = ("codmunres", "ano")
@@ -54,7 +55,7 @@ def premature_chronic_death(age: str = "idade_anos", cid3: str = "cid3", strict:
 
 def avoidable_death(cid3: str = "cid3", codes: Iterable[str] = AVOIDABLE_DEATH_CODES) -> Column:
     """Cause on the avoidable-death list; no age limit."""
-    return _flag(F.col(cid3).isin(list(codes)))
+    return _flag(in_list(cid3, codes))
 
 
 def unassisted_death(assistmed: str = "assistmed") -> Column:

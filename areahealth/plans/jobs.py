@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from areahealth.functions.catalog import INDICATOR_NAMES
 from areahealth.operators import events, panel
+from areahealth.session import materialize
 from areahealth.sources import geography, landing, population, registries
 
 SNAPSHOT_YEAR = 2022
@@ -363,7 +364,7 @@ def health_index_refresh(spark: SparkSession, root: str, out_dir: str | None = N
     """The whole refresh: scored area-year panel, written documents, returned summaries."""
     from areahealth.plans import refresh
 
-    scored = refresh.refresh(spark, root).checkpoint()
+    scored = materialize(refresh.refresh(spark, root), "refresh")
     refresh.publish(scored, out_dir or _published_dir(spark))
     return refresh.summaries(scored).select(
         "codmun", "ano", "nome", "uf", "regiao", "populacao",
@@ -384,8 +385,8 @@ def kmeans_typology(spark: SparkSession, root: str) -> DataFrame:
     from areahealth.plans import refresh
 
     opts = refresh.RefreshOptions()
-    panel_df = refresh.build_panel(spark, root, opts).checkpoint()
-    scored = refresh.score_panel(refresh.normalise_panel(panel_df, opts), opts).checkpoint()
+    panel_df = materialize(refresh.build_panel(spark, root, opts), "panel")
+    scored = materialize(refresh.score_panel(refresh.normalise_panel(panel_df, opts), opts), "scored")
     labelled = refresh.cluster_latest(scored, opts)
     return panel.latest_slice(labelled).select(
         "codmun", "ano", "populacao", "sub_desfechos", "sub_acesso", "sub_qualidade", "icvs", "cluster"
@@ -403,7 +404,7 @@ def export_profiles(spark: SparkSession, root: str, out_dir: str | None = None)
 def health_index_refresh_scored(spark: SparkSession, root: str) -> DataFrame:
     from areahealth.plans import refresh
 
-    return refresh.refresh(spark, root).checkpoint()
+    return materialize(refresh.refresh(spark, root), "refresh")
 
 
 def published_lookup(spark: SparkSession, root: str, code: str | None = None) -> DataFrame:

@@ -11,10 +11,10 @@ Stages (each a DataFrame transformation; Spark plans the physical work):
    its quintile class; k-means typology for the latest year.
 6. Publish the snapshot, per-area profiles and score series.
 
-The lineage is cut with reliable checkpoints (in the session's
-``spark.checkpoint.dir``) after the panel, after normalisation and after
-scoring, so that events are scanned once and a lost executor recomputes
-from the last checkpoint rather than from the raw files.
+The lineage is cut after the panel, after normalisation and after scoring by
+writing each table to the session's shared folder (``spark.checkpoint.dir``)
+and reading it back, so that events are scanned once and a lost executor
+re-reads the last written table rather than recomputing from raw files.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ from areahealth.functions.catalog import (
 )
 from areahealth.functions.codes import region_of_state, round_half_even, state_of_code
 from areahealth.operators import events, index, panel, scaling, smoothing, typology
-from areahealth.session import shared_dir
+from areahealth.session import materialize
 from areahealth.sinks import documents
 from areahealth.sources import geography, landing, population, registries
 
@@ -150,10 +150,9 @@ def cluster_latest(scored: DataFrame, opts: RefreshOptions) -> DataFrame:
 def refresh(spark: SparkSession, root: str, opts: RefreshOptions | None = None) -> DataFrame:
     """The scored panel: indicators, smoothed and normalised values, scores and clusters."""
     opts = opts or RefreshOptions()
-    shared_dir(spark)
-    panel_df = build_panel(spark, root, opts).checkpoint()
-    normalised = normalise_panel(panel_df, opts).checkpoint()
-    scored = score_panel(normalised, opts).checkpoint()
+    panel_df = materialize(build_panel(spark, root, opts), "panel")
+    normalised = materialize(normalise_panel(panel_df, opts), "normalised")
+    scored = materialize(score_panel(normalised, opts), "scored")
     return cluster_latest(scored, opts)
 
 

@@ -49,10 +49,23 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     folder = tempfile.mkdtemp(prefix="areahealth-")
     sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
     return folder
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the shared folder for one written intermediate."""
     return os.path.join(shared_dir(spark), "tables", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint but computes the input
+    once (an eager checkpoint runs it twice: to count and to write). The
+    files live in the cluster's shared folder, so a lost executor re-reads
+    them instead of recomputing from the raw sources.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

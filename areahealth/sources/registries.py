@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areahealth.functions.catalog import DIABETES_CODES, SENSITIVE_ADMISSION_CODES
-from areahealth.functions.codes import area_code, decode_age, icd_category, lenient_number
+from areahealth.functions.codes import area_code, decode_age, icd_category, in_list, lenient_number
 from areahealth.sources import landing
 
 DEATH_COLUMNS = {
@@ -116,18 +116,21 @@ def births(raw: DataFrame, inadequate_visits: Iterable[str] = ("1", "2")) -> Dat
 def admissions(raw: DataFrame, sensitive_codes: Iterable[str] = SENSITIVE_ADMISSION_CODES) -> DataFrame:
     """Conformed admission forms with the sensitive-condition and diabetes flags."""
     df = landing.conform(raw, ADMISSION_COLUMNS)
-    cid3 = icd_category("diag_princ")
-    return df.select(
+    coded = df.select(
         "n_aih",
         area_code("codmunres").alias("codmunres"),
         "ano",
         "mes",
         "uf",
-        cid3.alias("cid3"),
+        icd_category("diag_princ").alias("cid3"),
         "val_tot",
         "dias",
-        F.coalesce(cid3.isin(list(sensitive_codes)), F.lit(False)).alias("icsap"),
-        F.coalesce(cid3.isin(DIABETES_CODES), F.lit(False)).alias("diabetes"),
+    )
+    return coded.withColumns(
+        {
+            "icsap": F.coalesce(in_list("cid3", sensitive_codes), F.lit(False)),
+            "diabetes": F.coalesce(in_list("cid3", DIABETES_CODES), F.lit(False)),
+        }
     )
 
 
