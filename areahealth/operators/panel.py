@@ -73,17 +73,25 @@ def capacity_snapshot(beds: DataFrame, physicians: DataFrame) -> DataFrame:
 def join_capacity(panel: DataFrame, capacity: DataFrame) -> DataFrame:
     """Attach one capacity snapshot to every year of an area.
 
-    A missing area gets 0 when the snapshot has rows; a wholly empty snapshot
-    gives null, so "no data" is not mistaken for "no beds".
+    An area missing from the snapshot gets 0 for a source that has rows; a
+    source with no rows at all stays null, so "no data" is not mistaken for
+    "no beds". Whether each source has rows is read from the snapshot itself
+    (any non-null value) in one scalar subquery.
     """
-    joined = panel.join(capacity, "codmun", "left").withColumn("__has_capacity", _has_rows(capacity))
-    has_any = F.col("__has_capacity")
+    flags = capacity.select(
+        F.struct(
+            (F.count("leitos_sus") > 0).alias("beds"),
+            (F.count("medicos") > 0).alias("docs"),
+        ).alias("f")
+    ).scalar()
+    joined = panel.join(capacity.withColumn("__matched", F.lit(True)), "codmun", "left").withColumn("__has", flags)
+    matched = F.col("__matched").isNotNull()
     return joined.withColumns(
         {
-            "leitos_sus": F.when(F.col("leitos_sus").isNotNull(), F.col("leitos_sus")).when(has_any, F.lit(0.0)),
-            "medicos": F.when(F.col("medicos").isNotNull(), F.col("medicos")).when(has_any, F.lit(0).cast("long")),
+            "leitos_sus": F.when(matched, F.col("leitos_sus")).when(F.col("__has.beds"), F.lit(0.0)),
+            "medicos": F.when(matched, F.col("medicos")).when(F.col("__has.docs"), F.lit(0).cast("long")),
         }
-    ).drop("__has_capacity")
+    ).drop("__has", "__matched")
 
 
 # --- indicator expressions ----------------------------------------------------------

@@ -183,8 +183,8 @@ CAPACITY_SNAPSHOT = f"WITH {_CAPACITY} SELECT codmun, CAST(leitos_sus AS DOUBLE)
 
 CAPACITY_DENSITY = f"""WITH {SPINE_CTE}, {_CAPACITY}
 SELECT s.codmun, s.ano,
-  CASE WHEN cap.codmun IS NOT NULL THEN cap.leitos_sus WHEN (SELECT count(*) FROM cap) > 0 THEN 0.0 END / s.populacao * 1000 AS leitos_sus_inv,
-  CASE WHEN cap.codmun IS NOT NULL THEN cap.medicos WHEN (SELECT count(*) FROM cap) > 0 THEN 0 END / s.populacao * 1000 AS medicos_inv
+  CASE WHEN cap.codmun IS NOT NULL THEN cap.leitos_sus WHEN (SELECT count(leitos_sus) FROM cap) > 0 THEN 0.0 END / s.populacao * 1000 AS leitos_sus_inv,
+  CASE WHEN cap.codmun IS NOT NULL THEN cap.medicos WHEN (SELECT count(medicos) FROM cap) > 0 THEN 0 END / s.populacao * 1000 AS medicos_inv
 FROM spine s LEFT JOIN cap ON s.codmun = cap.codmun"""
 
 VALID_POPULATION = f"""SELECT substr(D1C, 1, 6) AS codmun, CAST(ano AS INTEGER) AS ano, CAST({_VALUE} AS BIGINT) AS populacao
@@ -244,10 +244,10 @@ SELECT CAST(row_number() OVER (ORDER BY codmun) AS INTEGER) AS rank, codmun, nom
 _FEATURE_CODE = "substr(COALESCE(NULLIF(codarea, ''), NULLIF(CD_MUN, '')), 1, 6)"
 
 BOUNDARY_FEATURES = f"""SELECT {_FEATURE_CODE} AS codmun, uf, geometry_type,
-  CASE geometry_type
-    WHEN 'MultiPolygon' THEN list_transform(CAST(coordinates AS DECIMAL(18, 6)[][][][]),
+  CASE WHEN coordinates IS NULL THEN NULL
+    WHEN geometry_type = 'MultiPolygon' THEN list_transform(CAST(coordinates AS DECIMAL(18, 6)[][][][]),
          lambda p: list_transform(p, lambda r: list_transform(r, lambda pt: list_transform(pt, lambda v: CAST(round(v, 4) AS DOUBLE)))))
-    WHEN 'Polygon' THEN [list_transform(CAST(coordinates AS DECIMAL(18, 6)[][][]),
+    WHEN geometry_type = 'Polygon' THEN [list_transform(CAST(coordinates AS DECIMAL(18, 6)[][][]),
          lambda r: list_transform(r, lambda pt: list_transform(pt, lambda v: CAST(round(v, 4) AS DOUBLE))))]
   END AS coordinates
 FROM boundaries"""
@@ -259,7 +259,7 @@ STATE_BOUNDS = """WITH pts AS (
   FROM boundaries WHERE coordinates IS NOT NULL
 )
 SELECT uf, min(pt[1]) AS min_lon, min(pt[2]) AS min_lat, max(pt[1]) AS max_lon, max(pt[2]) AS max_lat
-FROM pts GROUP BY uf"""
+FROM pts WHERE len(pt) >= 2 GROUP BY uf"""
 
 LATE_REGISTRATIONS = """WITH e AS (
   SELECT 'obito' AS fonte, ano, uf, TRY_CAST(right(DTOBITO, 4) AS INTEGER) AS y FROM death_records

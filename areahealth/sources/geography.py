@@ -84,9 +84,10 @@ def round_coordinates(coords: Column, digits: int = 4) -> Column:
 
 
 def feature_coordinates(geometry_type: Column, coordinates: Column) -> Column:
-    """Coordinates at MultiPolygon depth: a Polygon is lifted one level; null geometry stays null."""
+    """Coordinates at MultiPolygon depth: a Polygon is lifted one level; missing coordinates stay null."""
     return (
-        F.when(geometry_type == "MultiPolygon", F.from_json(coordinates, MULTIPOLYGON))
+        F.when(coordinates.isNull(), F.lit(None).cast(MULTIPOLYGON))
+        .when(geometry_type == "MultiPolygon", F.from_json(coordinates, MULTIPOLYGON))
         .when(geometry_type == "Polygon", F.array(F.from_json(coordinates, POLYGON)))
         .otherwise(F.lit(None).cast(MULTIPOLYGON))
     )
@@ -114,8 +115,8 @@ def state_bounds(features: DataFrame) -> DataFrame:
     Points are flattened inside each row with array functions; only the
     per-state min and max are shuffled.
     """
-    pts = F.flatten(F.flatten(F.col("coordinates")))
-    per_feature = features.where(F.col("coordinates").isNotNull()).select(
+    pts = F.filter(F.flatten(F.flatten(F.col("coordinates"))), lambda p: F.size(p) >= 2)
+    per_feature = features.where(F.size(pts) > 0).select(
         "uf",
         F.array_min(F.transform(pts, lambda p: p[0])).alias("min_lon"),
         F.array_min(F.transform(pts, lambda p: p[1])).alias("min_lat"),
