@@ -123,16 +123,14 @@ def normalise_panel(df: DataFrame, opts: RefreshOptions) -> DataFrame:
 
 def score_panel(df: DataFrame, opts: RefreshOptions) -> DataFrame:
     """Three sub-indices, the composite and its quintile class, per year."""
-    keys = ["codmun", "ano"]
-    out = df
-    # Each sub-index is computed from the panel alone and joined back on the
-    # keys, so one block's plan never nests inside the next.
-    for block, cols in BLOCK_INDICATORS.items():
-        norm = [f"{c}_norm" for c in cols]
-        sub = index.subindex_score(df.select(*keys, *norm), norm, group="ano", output=SUBINDEX_COLUMNS[block])
-        out = out.join(sub.select(*keys, SUBINDEX_COLUMNS[block]), keys, "left")
+    blocks = {SUBINDEX_COLUMNS[b]: [f"{c}_norm" for c in cols] for b, cols in BLOCK_INDICATORS.items()}
+    # The fitted tables hold a few numbers per year; writing them once keeps
+    # the covariance solve and the percentile fit from running in every branch.
+    out = index.subindex_scores(df, blocks, group="ano", keep=materialize)
     weights = {SUBINDEX_COLUMNS[b]: w for b, w in opts.block_weights.items()}
-    out = index.composite_index(out, weights, output="icvs")
+    # Quintiles read the composite twice (histogram and join back); writing it
+    # once keeps the sub-index plan from running in both branches.
+    out = materialize(index.composite_index(out, weights, output="icvs"), "composite")
     return index.rank_quintiles(out, "icvs", group="ano", output="icvs_quintil")
 
 
