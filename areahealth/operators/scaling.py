@@ -9,7 +9,7 @@ offered for panels too large to hold a group's values.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,13 +53,14 @@ def normalize_column(x: Column, n: Column, lo: Column, hi: Column, invert: bool
     return F.when(n < min_values, F.lit(None).cast("double")).when(lo == hi, F.lit(0.5)).otherwise(scaled)
 
 
-def robust_normalize(df: DataFrame, columns: Iterable[str], invert: Iterable[str] = (), low: float = 0.05, high: float = 0.95, suffix: str = "_norm", prefer_smoothed: str | None = None, min_values: int = MIN_VALUES, approx_accuracy: int | None = None) -> DataFrame:
+def robust_normalize(df: DataFrame, columns: Iterable[str], invert: Iterable[str] = (), low: float = 0.05, high: float = 0.95, suffix: str = "_norm", prefer_smoothed: str | None = None, min_values: int = MIN_VALUES, approx_accuracy: int | None = None, keep: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
     """Add ``<c>_norm`` for each column, scaled between its pooled P5 and P95.
 
     With ``prefer_smoothed`` (a suffix such as ``_suavizado``) the smoothed
     column is normalised where it exists. Bounds pool all rows (all areas and
     years) and are read back as one struct-valued scalar subquery, so no join
-    is needed.
+    is needed. ``keep``, when given, stores the one-row bounds table and
+    returns its stored copy, so the fit is not rerun by the subquery.
     """
     columns = list(columns)
     invert = set(invert)
@@ -68,6 +69,8 @@ def robust_normalize(df: DataFrame, columns: Iterable[str], invert: Iterable[str
         src = c + prefer_smoothed if prefer_smoothed and (c + prefer_smoothed) in df.columns else c
         sources[c] = src
     bounds = percentile_bounds(df, [sources[c] for c in columns], low, high, approx_accuracy)
+    if keep is not None:
+        bounds = keep(bounds, "bounds")
     # The subquery is placed once as a column; every bound then reads that column.
     staged = df.withColumn("__bounds", bounds.select(F.struct(*bounds.columns).alias("b")).scalar())
     packed = F.col("__bounds")

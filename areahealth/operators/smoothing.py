@@ -10,7 +10,7 @@ broadcasts after measuring it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,13 +107,15 @@ def eb_smooth(df: DataFrame, rate: str, numerator: str, denominator: str, group:
     ).drop("alpha", "beta")
 
 
-def smooth_indicators(panel: DataFrame, specs: Iterable[tuple[str, str, str, float]] = SMOOTHED_INDICATORS, group: str = "uf", threshold: float = SMALL_AREA_THRESHOLD, reference_threshold: float = REFERENCE_THRESHOLD, consistent_units: bool = False, copy: Iterable[str] = ()) -> DataFrame:
+def smooth_indicators(panel: DataFrame, specs: Iterable[tuple[str, str, str, float]] = SMOOTHED_INDICATORS, group: str = "uf", threshold: float = SMALL_AREA_THRESHOLD, reference_threshold: float = REFERENCE_THRESHOLD, consistent_units: bool = False, copy: Iterable[str] = (), keep: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
     """Smooth several indicators with one prior aggregate and one join.
 
     ``specs`` lists ``(rate, numerator, denominator, multiplier)``. All priors
     are fitted in a single ``groupBy(group)``; indicators in ``copy`` get a
     ``_suavizado`` column equal to the raw value, as do specs whose
-    numerator column is absent.
+    numerator column is absent. ``keep``, when given, stores the small prior
+    table and returns its stored copy, so later fits that read the smoothed
+    panel do not refit the priors.
     """
     specs = [s for s in specs if s[0] in panel.columns]
     usable = [s for s in specs if s[1] in panel.columns and s[2] in panel.columns]
@@ -126,6 +128,8 @@ def smooth_indicators(panel: DataFrame, specs: Iterable[tuple[str, str, str, flo
     out = panel
     if usable:
         priors = panel.where(F.col(group).isNotNull()).groupBy(group).agg(*aggs).select(group, *selects)
+        if keep is not None:
+            priors = keep(priors, "priors")
         out = panel.join(priors, group, "left")
     cols = {}
     for i, (rate, num, den, mult) in enumerate(usable):

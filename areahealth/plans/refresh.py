@@ -116,9 +116,10 @@ def normalise_panel(df: DataFrame, opts: RefreshOptions) -> DataFrame:
         group="uf",
         consistent_units=opts.consistent_units,
         copy=[n for n in INDICATOR_NAMES if n not in {s[0] for s in SMOOTHED_INDICATORS}],
+        keep=materialize,
     )
     inverted = [i.name for i in INDICATORS if i.inverted]
-    return scaling.robust_normalize(smoothed, INDICATOR_NAMES, invert=inverted, prefer_smoothed="_suavizado")
+    return scaling.robust_normalize(smoothed, INDICATOR_NAMES, invert=inverted, prefer_smoothed="_suavizado", keep=materialize)
 
 
 def score_panel(df: DataFrame, opts: RefreshOptions) -> DataFrame:
