@@ -119,3 +119,24 @@ SMOOTHED_INDICATORS = (
 LIFE_YEARS_LIMIT = 75
 # Share of the population aged 30-69, used as the premature-chronic denominator.
 ADULT_POPULATION_SHARE = 0.45
+
+# Indicator names as the area profile page shows them, in catalogue order.
+PAGE_LABELS = {
+    "tmi": "Taxa de Mortalidade Infantil (‰)",
+    "rmm": "Razão de Mortalidade Materna",
+    "apvp_taxa": "Anos Pot. Vida Perdidos (por 1.000 hab)",
+    "mort_prematura_dcnt": "Mortalidade Prematura DCNT (30–69a)",
+    "proporcao_obitos_evitaveis": "Proporção de Óbitos Evitáveis",
+    "cobertura_esf_inv": "Déficit Cobertura ESF",
+    "cobertura_acs_inv": "Déficit Cobertura ACS",
+    "leitos_sus_inv": "Leitos SUS por 1.000 hab",
+    "medicos_inv": "Médicos por 1.000 hab",
+    "distancia_hospital": "Distância ao Hospital (km)",
+    "taxa_icsap": "Internações Sensíveis à APS (por 10.000)",
+    "taxa_cesareas_sus": "Taxa de Cesáreas SUS",
+    "prenatal_inadequado": "Pré-natal Inadequado",
+    "internacao_dm": "Internações Diabetes (por 10.000)",
+    "obitos_sem_assistencia": "Óbitos sem Assistência Médica",
+}
+# Block names as the profile page shows them.
+PAGE_BLOCKS = {OUTCOMES: "Desfechos", ACCESS: "Acesso", QUALITY: "Qualidade"}

@@ -234,3 +234,39 @@ def stage_diagnostics(df: DataFrame, smoothed_pairs: Iterable[tuple[str, str]],
         total_changed.cast("long").alias("suavizados"),
         total_filled.cast("long").alias("normalizados"),
     )
+
+
+def indicator_details(long: DataFrame) -> DataFrame:
+    """Label long indicator rows for display, as the area profile lists them.
+
+    ``long`` holds ``(..., indicador, valor, valor_suavizado)`` rows (see
+    ``panel.indicators_long``). Adds the page name (an unknown indicator is
+    labelled with its own name), the block name (empty when unknown), the
+    raw and smoothed values as text and a 1-99 gauge of the raw value.
+    Proportions are shown as percentages with one decimal, other values with
+    two decimals; a missing raw value reads ``N/D`` and a missing smoothed
+    value ``—``. The catalogue is a literal map, so no join is needed.
+    """
+    from areahealth.functions.catalog import INDICATORS, PAGE_BLOCKS, PAGE_LABELS
+    from areahealth.functions.codes import literal_map
+
+    names = literal_map(PAGE_LABELS)
+    blocks = literal_map({i.name: PAGE_BLOCKS[i.block] for i in INDICATORS})
+    percent = [i.name for i in INDICATORS if i.percent]
+    ind = F.col("indicador")
+
+    def text(v: Column, missing: str) -> Column:
+        shown = F.when(ind.isin(percent), F.concat(F.format_string("%.1f", v * 100), F.lit("%"))).otherwise(
+            F.format_string("%.2f", v)
+        )
+        return F.when(v.isNull(), F.lit(missing)).otherwise(shown)
+
+    return long.withColumns(
+        {
+            "nome_indicador": F.coalesce(F.try_element_at(names, ind), ind),
+            "subindice": F.coalesce(F.try_element_at(blocks, ind), F.lit("")),
+            "valor_texto": text(F.col("valor"), "N/D"),
+            "suavizado_texto": text(F.col("valor_suavizado"), "—"),
+            "percentil": F.when(F.col("valor").isNotNull(), gauge_value("valor")),
+        }
+    )

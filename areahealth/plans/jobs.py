@@ -191,9 +191,20 @@ def search_areas(spark: SparkSession, root: str, query: str = "vila") -> DataFra
     return geography.search_areas(locality_dimension(spark, root), query)
 
 
-def boundary_features(spark: SparkSession, root: str) -> DataFrame:
-    """Boundary features keyed by area code with coordinates rounded to four decimals."""
-    return geography.boundary_features(landing.read_source(spark, root, landing.BOUNDARIES))
+def boundary_features(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Boundary features keyed by area code with coordinates rounded to four decimals.
+
+    The merged features are also written as GeoJSON text, one feature per
+    line, in one folder per state under ``out_dir`` (default: ``boundaries``
+    in the published folder), replacing the previous copy. Returns the
+    feature table.
+    """
+    from areahealth.sinks import documents
+
+    features = geography.boundary_features(landing.read_source(spark, root, landing.BOUNDARIES))
+    target = out_dir or os.path.join(_published_dir(spark), "boundaries")
+    documents.write_geojson_lines(features, target, ["codmun", "uf"], partition_by=["uf"])
+    return features
 
 
 def state_bounds(spark: SparkSession, root: str) -> DataFrame:
@@ -315,10 +326,12 @@ def _ingest(spark: SparkSession, root: str, source: str, conformed: DataFrame, n
 
     out = out_dir or os.path.join(shared_dir(spark), "clean")
     target = os.path.join(out, name)
-    # Rows are clustered by the partition columns so each task writes whole
-    # partitions; a row cap per file keeps a large state's partitions split.
+    # Rows are clustered by the partition columns so few tasks write each
+    # partition; the rebalance hint lets adaptive execution split a hot
+    # partition (one state can hold a large share of the rows) over several
+    # tasks and merge small ones, and a row cap per file bounds file size.
     (
-        conformed.repartition(*partition_by)
+        conformed.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(*partition_by)
@@ -380,6 +393,33 @@ def indicator_panel_build(spark: SparkSession, root: str) -> DataFrame:
     return refresh.build_panel(spark, root, refresh.RefreshOptions())
 
 
+def smooth_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """The five smoothed rates of every panel row, from one fit of all five per-state priors."""
+    from areahealth.functions.catalog import SMOOTHED_INDICATORS
+    from areahealth.operators import smoothing
+    from areahealth.plans import refresh
+
+    panel_df = refresh.build_panel(spark, root, refresh.RefreshOptions())
+    rates = [s[0] for s in SMOOTHED_INDICATORS]
+    smoothed = smoothing.smooth_indicators(panel_df, SMOOTHED_INDICATORS, group="uf")
+    return smoothed.select("codmun", "ano", "uf", *[c for r in rates for c in (r, f"{r}_suavizado")])
+
+
+def indicator_details(spark: SparkSession, root: str) -> DataFrame:
+    """Latest-year indicator rows of every area, labelled and formatted for the area profile."""
+    from areahealth.operators import explore
+    from areahealth.plans import refresh
+
+    opts = refresh.RefreshOptions()
+    panel_df = materialize(refresh.build_panel(spark, root, opts), "panel")
+    smoothed = refresh.normalise_panel(panel_df, opts)
+    long = panel.indicators_long(panel.latest_slice(smoothed))
+    return explore.indicator_details(long).select(
+        "codmun", "ano", "ordem", "indicador", "nome_indicador", "subindice",
+        "valor", "valor_suavizado", "valor_texto", "suavizado_texto", "percentil",
+    )
+
+
 def kmeans_typology(spark: SparkSession, root: str) -> DataFrame:
     """Latest-year k-means typology (six types, best of ten starts, seed 42) of the scored areas."""
     from areahealth.plans import refresh

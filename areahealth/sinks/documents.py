@@ -122,8 +122,11 @@ def profile_documents(scored: DataFrame, indicators_long: DataFrame, summary_fie
     return info.join(hist, key, "left").join(ind, key, "left")
 
 
-def geojson_lines(features: DataFrame, properties: list[str]) -> DataFrame:
-    """One GeoJSON Feature per line as text; Polygon depth is restored from the type."""
+def geojson_lines(features: DataFrame, properties: list[str], keep: list[str] | None = None) -> DataFrame:
+    """One GeoJSON Feature per line as text; Polygon depth is restored from the type.
+
+    ``keep`` names columns carried beside the text (for partitioned writes).
+    """
     geometry = F.when(
         F.col("geometry_type").isNull(), F.lit(None)
     ).otherwise(
@@ -146,12 +149,20 @@ def geojson_lines(features: DataFrame, properties: list[str]) -> DataFrame:
         ),
         F.lit("}"),
     )
-    return features.select(text.alias("value"))
+    return features.select(text.alias("value"), *(keep or []))
 
 
-def write_geojson_lines(features: DataFrame, path: str, properties: list[str]) -> None:
-    """Write features as newline-delimited GeoJSON text, replacing the folder."""
-    geojson_lines(features, properties).write.mode("overwrite").text(path)
+def write_geojson_lines(features: DataFrame, path: str, properties: list[str], partition_by: list[str] | None = None) -> None:
+    """Write features as newline-delimited GeoJSON text, replacing the folder.
+
+    With ``partition_by`` (for example the state) each value gets its own
+    sub-folder, so a map page loads only its state's features.
+    """
+    lines = geojson_lines(features, properties, partition_by)
+    writer = lines.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.text(path)
 
 
 def fresh_path(base: str, name: str) -> str:

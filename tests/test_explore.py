@@ -78,3 +78,25 @@ def test_kmeans_separates_blobs(spark):
     for r in out:
         by_blob.setdefault(int(r["codmun"][1:]) % 3, set()).add(r["cluster"])
     assert all(len(v) == 1 for v in by_blob.values()) and len(set.union(*by_blob.values())) == 3
+
+
+def test_indicator_details_labels_and_formats(spark):
+    rows = [
+        ("a", 2022, 1, "tmi", 12.3456, 10.0),
+        ("a", 2022, 5, "proporcao_obitos_evitaveis", 0.25, 0.25),
+        ("a", 2022, 8, "leitos_sus_inv", None, None),
+        ("a", 2022, 12, "taxa_cesareas_sus", 1.5, None),
+        ("a", 2022, 99, "novo_indicador", 0.004, 0.004),
+    ]
+    long = spark.createDataFrame(rows, "codmun string, ano int, ordem int, indicador string, valor double, valor_suavizado double")
+    got = {r["indicador"]: r for r in explore.indicator_details(long).collect()}
+    assert got["tmi"]["nome_indicador"] == "Taxa de Mortalidade Infantil (‰)"
+    assert got["tmi"]["subindice"] == "Desfechos"
+    assert (got["tmi"]["valor_texto"], got["tmi"]["suavizado_texto"]) == ("12.35", "10.00")
+    assert got["tmi"]["percentil"] == 99
+    assert (got["proporcao_obitos_evitaveis"]["valor_texto"], got["proporcao_obitos_evitaveis"]["percentil"]) == ("25.0%", 25)
+    assert (got["leitos_sus_inv"]["valor_texto"], got["leitos_sus_inv"]["suavizado_texto"], got["leitos_sus_inv"]["percentil"]) == ("N/D", "—", None)
+    assert got["leitos_sus_inv"]["subindice"] == "Acesso"
+    assert (got["taxa_cesareas_sus"]["valor_texto"], got["taxa_cesareas_sus"]["suavizado_texto"]) == ("150.0%", "—")
+    assert (got["novo_indicador"]["nome_indicador"], got["novo_indicador"]["subindice"]) == ("novo_indicador", "")
+    assert got["novo_indicador"]["percentil"] == 1

@@ -71,6 +71,25 @@ def test_boundaries_round_and_lift(spark):
     assert {ln["geometry"]["type"] if ln["geometry"] else None for ln in lines} == {"Polygon", "MultiPolygon", None}
 
 
+def test_boundaries_written_per_state(spark):
+    rows = [
+        ("4205407", None, "SC", "Polygon", "[[[-48.1,-27.1],[-48.2,-27.2],[-48.1,-27.1]]]"),
+        ("3550308", None, "SP", "Polygon", "[[[-46.6,-23.5],[-46.7,-23.6],[-46.6,-23.5]]]"),
+        ("3550309", None, "SP", None, None),
+    ]
+    raw = spark.createDataFrame(rows, "codarea string, CD_MUN string, uf string, geometry_type string, coordinates string")
+    out = os.path.join(tempfile.mkdtemp(prefix="geo-"), "b")
+    documents.write_geojson_lines(geography.boundary_features(raw), out, ["codmun", "uf"], partition_by=["uf"])
+    assert sorted(p for p in os.listdir(out) if p.startswith("uf=")) == ["uf=SC", "uf=SP"]
+    back = spark.read.text(out).collect()
+    by_state = {}
+    for r in back:
+        feature = json.loads(r["value"])
+        assert feature["properties"]["uf"] == r["uf"]
+        by_state.setdefault(r["uf"], []).append(feature["properties"]["codmun"])
+    assert {k: sorted(v) for k, v in by_state.items()} == {"SC": ["420540"], "SP": ["355030", "355030"]}
+
+
 def test_snapshot_round_trip(spark):
     rows = [("420540", 2021, 40.0, "SC", "Sul"), ("420540", 2022, 41.0, "SC", "Sul"), ("110001", 2022, None, "RO", "Norte")]
     scored = spark.createDataFrame(rows, "codmun string, ano int, icvs double, uf string, regiao string")

@@ -119,3 +119,23 @@ def test_results_survive_repartitioning(spark):
     a = sorted(tuple(r) for r in index.rank_quintiles(df, "s", output="q").collect())
     b = sorted(tuple(r) for r in index.rank_quintiles(df.repartition(7), "s", output="q").collect())
     assert a == b
+
+
+def test_smooth_indicators_equals_one_rate_at_a_time(spark):
+    from areahealth.operators import smoothing
+
+    rows = [
+        ("a", 2021, "SC", 3.0, 1.0, 300.0, 0.5, 2.0, 4000.0),
+        ("b", 2021, "SC", 8.0, 4.0, 500.0, 0.2, 1.0, 60000.0),
+        ("c", 2022, "SC", 2.0, 1.0, 500.0, 0.9, 3.0, 70000.0),
+        ("d", 2022, "SC", None, None, 0.0, None, None, 80000.0),
+        ("e", 2022, "RS", 5.0, 2.0, 400.0, 0.1, 1.0, 90000.0),
+        ("f", 2022, None, 5.0, 2.0, 400.0, 0.1, 1.0, 5000.0),
+    ]
+    schema = "codmun string, ano int, uf string, r1 double, n1 double, d1 double, r2 double, n2 double, d2 double"
+    df = spark.createDataFrame(rows, schema)
+    specs = [("r1", "n1", "d1", 1000.0), ("r2", "n2", "d2", 1.0)]
+    together = {r["codmun"]: (r["r1_suavizado"], r["r2_suavizado"]) for r in smoothing.smooth_indicators(df, specs).collect()}
+    one = {r["codmun"]: r["r1_suavizado"] for r in smoothing.eb_smooth(df, "r1", "n1", "d1").collect()}
+    two = {r["codmun"]: r["r2_suavizado"] for r in smoothing.eb_smooth(df, "r2", "n2", "d2").collect()}
+    assert together == {k: (one[k], two[k]) for k in one}
