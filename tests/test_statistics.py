@@ -139,3 +139,28 @@ def test_smooth_indicators_equals_one_rate_at_a_time(spark):
     one = {r["codmun"]: r["r1_suavizado"] for r in smoothing.eb_smooth(df, "r1", "n1", "d1").collect()}
     two = {r["codmun"]: r["r2_suavizado"] for r in smoothing.eb_smooth(df, "r2", "n2", "d2").collect()}
     assert together == {k: (one[k], two[k]) for k in one}
+
+
+def test_sorted_positions_match_a_full_sort(spark):
+    import random
+
+    rng = random.Random(7)
+    # Heavily tied scores, one group much larger than the others, a few null scores.
+    rows = [(f"{i:06d}", 2020 + (0 if i % 3 else 1) + (i % 7 == 0), float(rng.randint(0, 5)) if i % 11 else None) for i in range(400)]
+    df = spark.createDataFrame(rows, "codmun string, ano int, s double")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        got = {(r["codmun"], r["ano"]): (r["__pos"], r["__n"]) for r in index.sorted_positions(df.where("s is not null"), ["ano", "s", "codmun"], "ano").collect()}
+        quint = {r["codmun"]: r["q"] for r in index.ordinal_quintiles(df, "s", output="q").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    kept = sorted((r for r in rows if r[2] is not None), key=lambda r: (r[1], r[2], r[0]))
+    want, seen = {}, {}
+    sizes = {y: sum(1 for r in kept if r[1] == y) for y in {r[1] for r in kept}}
+    for r in kept:
+        i = seen.get(r[1], 0)
+        seen[r[1]] = i + 1
+        want[(r[0], r[1])] = (i, sizes[r[1]])
+    assert got == want
+    assert quint == {c: min(5, (5 * i) // n + 1) for (c, _), (i, n) in want.items()}
