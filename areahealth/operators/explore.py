@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areahealth.functions.codes import cluster_label, gauge_band, gauge_value, quintile_label, score_band
+from areahealth.operators.index import sorted_positions
 from areahealth.operators.panel import latest_slice
 
 NATIONAL, BY_STATE, BY_REGION = "nacional", "uf", "regiao"
@@ -172,8 +173,9 @@ def similar_areas(df: DataFrame, score: str, cluster: str = "cluster", key: str
     reps = base.withColumn(
         "__ord", F.row_number().over(Window.partitionBy(cluster, "__s").orderBy(key))
     ).where(F.col("__ord") <= k + 1).drop("__ord")
-    values = base.select(cluster, "__s").distinct()
-    values = values.withColumn("__i", F.row_number().over(Window.partitionBy(cluster).orderBy("__s")))
+    # Distinct values are numbered by a distributed sort, so a cluster holding
+    # most areas is not numbered in one task.
+    values = sorted_positions(base.select(cluster, "__s").distinct(), [cluster, "__s"], cluster, output="__i").drop("__n")
     near = values.select(
         cluster,
         F.col("__s").alias("__own"),
