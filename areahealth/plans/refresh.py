@@ -71,7 +71,9 @@ def attach_metadata(df: DataFrame, dimension: DataFrame | None) -> DataFrame:
     """
     df = df.drop(*[c for c in ("nome", "uf", "regiao") if c in df.columns])
     if dimension is not None:
-        meta = dimension.groupBy("codmun").agg(F.first("nome").alias("nome"), F.first("uf").alias("uf"), F.first("regiao").alias("regiao"))
+        # One entry per code, chosen by value rather than by row order, so a
+        # rerun attaches the same name even if two localities share a code.
+        meta = dimension.groupBy("codmun").agg(F.min(F.struct("nome", "uf", "regiao")).alias("__m")).select("codmun", "__m.*")
         df = df.join(meta, "codmun", "left")
     else:
         df = df.withColumns({"nome": F.lit(None).cast("string"), "uf": F.lit(None).cast("string"), "regiao": F.lit(None).cast("string")})
