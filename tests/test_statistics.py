@@ -164,3 +164,11 @@ def test_sorted_positions_match_a_full_sort(spark):
         want[(r[0], r[1])] = (i, sizes[r[1]])
     assert got == want
     assert quint == {c: min(5, (5 * i) // n + 1) for (c, _), (i, n) in want.items()}
+
+
+def test_weighted_score_applies_group_weights(spark):
+    df = spark.createDataFrame([("a", 2021, 1.0, 2.0), ("b", 2021, 3.0, None), ("c", 2022, 1.0, 1.0)], "codmun string, ano int, x1 double, x2 double")
+    weights = spark.createDataFrame([(2021, 0.25, 0.75, 0.9), (2022, 0.0, 1.0, None)], "ano int, w1 double, w2 double, share double")
+    got = {r["codmun"]: r["s"] for r in index.weighted_score(df, ["x1", "x2"], weights, output="s").collect()}
+    # A zero weight ignores its column even when the value is missing; a missing value under a non-zero weight gives null.
+    assert got == {"a": pytest.approx(1.75), "b": None, "c": pytest.approx(1.0)}
