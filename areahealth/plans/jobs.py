@@ -28,14 +28,17 @@ MAX_RECORDS_PER_FILE = 5_000_000
 
 
 def deaths(spark: SparkSession, root: str) -> DataFrame:
+    """Conformed death certificates of every landed file, with area, decoded age and cause category."""
     return registries.scan_deaths(spark, root)
 
 
 def births(spark: SparkSession, root: str) -> DataFrame:
+    """Conformed live-birth records of every landed file, with area and care fields."""
     return registries.scan_births(spark, root)
 
 
 def admissions(spark: SparkSession, root: str) -> DataFrame:
+    """Conformed admission forms of every landed file, with area, diagnosis flags, days and value."""
     return registries.scan_admissions(spark, root)
 
 
@@ -114,10 +117,12 @@ def admission_stay_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_beds(spark: SparkSession, root: str, year: int = SNAPSHOT_YEAR, month: int = SNAPSHOT_MONTH) -> DataFrame:
+    """Bed rows of one facility snapshot month; year and month prune the scan."""
     return registries.scan_beds(spark, root, years=[year], months=[month])
 
 
 def snapshot_staff(spark: SparkSession, root: str, year: int = SNAPSHOT_YEAR, month: int = SNAPSHOT_MONTH) -> DataFrame:
+    """Professional rows of one facility snapshot month; year and month prune the scan."""
     return registries.scan_professionals(spark, root, years=[year], months=[month])
 
 
@@ -442,6 +447,7 @@ def export_profiles(spark: SparkSession, root: str, out_dir: str | None = None)
 
 
 def health_index_refresh_scored(spark: SparkSession, root: str) -> DataFrame:
+    """The scored panel of a full refresh, written once to the shared folder and read back."""
     from areahealth.plans import refresh
 
     return materialize(refresh.refresh(spark, root), "refresh")
