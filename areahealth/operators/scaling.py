@@ -25,20 +25,30 @@ def percentile_bounds(df: DataFrame, columns: Iterable[str], low: float = 0.05,
     Exact bounds interpolate linearly between closest ranks (values 1..10
     give 1.45 and 9.55). ``approx_accuracy`` switches to Spark's mergeable
     quantile sketch, whose rank error is at most ``n / accuracy``.
+
+    The columns are reshaped to ``(column, value)`` rows and aggregated per
+    column, so each column's exact percentile is merged in its own task
+    rather than all of them in one; the per-column results are then folded
+    into one row.
     """
-    aggs: list[Column] = []
-    for c in columns:
-        x = F.col(c).cast("double")
-        if approx_accuracy:
-            q = F.percentile_approx(x, [low, high], approx_accuracy)
-        else:
-            q = F.percentile(x, F.array(F.lit(low), F.lit(high)))
-        aggs += [F.count(x).alias(f"{c}_n"), q.alias(f"{c}_q")]
-    row = df.agg(*aggs)
+    columns = list(columns)
+    entries = [F.struct(F.lit(i).alias("__k"), F.col(c).cast("double").alias("__v")) for i, c in enumerate(columns)]
+    long = df.select(F.inline(F.array(*entries)))
+    x = F.col("__v")
+    if approx_accuracy:
+        q = F.percentile_approx(x, [low, high], approx_accuracy)
+    else:
+        q = F.percentile(x, F.array(F.lit(low), F.lit(high)))
+    per = long.groupBy("__k").agg(F.count(x).alias("__n"), q.alias("__q"))
     out = []
-    for c in columns:
-        out += [F.col(f"{c}_n"), F.col(f"{c}_q")[0].alias(f"{c}_lo"), F.col(f"{c}_q")[1].alias(f"{c}_hi")]
-    return row.select(*out)
+    for i, c in enumerate(columns):
+        mine = F.col("__k") == i
+        out += [
+            F.coalesce(F.max(F.when(mine, F.col("__n"))), F.lit(0)).cast("long").alias(f"{c}_n"),
+            F.max(F.when(mine, F.col("__q")[0])).alias(f"{c}_lo"),
+            F.max(F.when(mine, F.col("__q")[1])).alias(f"{c}_hi"),
+        ]
+    return per.agg(*out)
 
 
 def normalize_column(x: Column, n: Column, lo: Column, hi: Column, invert: bool = False, min_values: int = MIN_VALUES) -> Column:
