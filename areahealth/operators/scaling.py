@@ -94,8 +94,19 @@ def robust_normalize(df: DataFrame, columns: Iterable[str], invert: Iterable[str
 
 
 def group_medians(df: DataFrame, columns: Iterable[str], group: str = "ano") -> DataFrame:
-    """Exact median of each column per group (null for an all-null column)."""
-    return df.groupBy(group).agg(*[F.median(F.col(c).cast("double")).alias(f"{c}__med") for c in columns])
+    """Exact median of each column per group (null for an all-null column).
+
+    Columns are reshaped to ``(group, column, value)`` rows so that each
+    column's median is merged in its own task, then folded back to one row
+    per group.
+    """
+    columns = list(columns)
+    if not columns:
+        return df.select(group).distinct()
+    entries = [F.struct(F.lit(i).alias("__k"), F.col(c).cast("double").alias("__v")) for i, c in enumerate(columns)]
+    long = df.select(group, F.inline(F.array(*entries)))
+    per = long.groupBy(group, "__k").agg(F.median("__v").alias("__m"))
+    return per.groupBy(group).agg(*[F.max(F.when(F.col("__k") == i, F.col("__m"))).alias(f"{c}__med") for i, c in enumerate(columns)])
 
 
 def median_impute(df: DataFrame, columns: Iterable[str], group: str = "ano") -> DataFrame:
