@@ -150,7 +150,7 @@ def components(links: DataFrame) -> DataFrame:
     Large and small stars alternate: each node's neighbours are tied to its least neighbour until
     every component is one star around its least node. Each round is written to the shared folder.
     """
-    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u != v").distinct()
+    edges = materialize(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u != v").distinct(), "links")
     before = None
     while True:
         both = edges.union(edges.select("v", "u"))
@@ -262,8 +262,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # each document with the leader that it shares most bands with
     first = members.filter("doc != leader").groupBy("doc", "leader").count().groupBy("doc").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
-    links = materialize(confirm(first.select(F.col("leader").alias("a"), F.col("doc").alias("b")), sets, percent), "links")
-    found = components(links)
+    found = components(confirm(first.select(F.col("leader").alias("a"), F.col("doc").alias("b")), sets, percent))
     for best in (True, False):
         more = confirm(partners(members, nodes, found, percent, best), sets, percent)
         found = components(found.select(F.col("doc").alias("a"), F.col("component").alias("b")).union(more))
