@@ -26,13 +26,14 @@ from areahealth.session import materialize
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 
+REGISTERS = 256
 #: 32 bands of 4 registers: of all pairs with a similarity of 0.8, one in 20 million shares none.
-REGISTERS, BAND = 128, 4
+BANDS, BAND = 32, 4
 MANTISSA_BITS = 10
 #: Chance that two different minima leave equal registers.
 COLLISION = 0.17 / (1 << MANTISSA_BITS)
-#: Estimates this far below the limit still get confirmed: five standard errors.
-SLACK = 5 * (0.8 * 0.2 / REGISTERS) ** 0.5
+#: Estimates this far below the limit still get confirmed: four standard errors.
+SLACK = 4 * (0.8 * 0.2 / REGISTERS) ** 0.5
 #: Hash rounds over all buckets before the empty ones each take a hash of their own.
 ROUNDS = 3
 #: Rows of one bucket that are compared in one go; larger buckets are dealt out by pairs of blocks.
@@ -111,14 +112,39 @@ def register_rows(cells: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(cells.to_pylist()), dtype=np.uint16).reshape(-1, REGISTERS)
 
 
+def keys_of(registers: np.ndarray) -> np.ndarray:
+    """One key for each band of each row; a band is BAND registers of 16 bits, read as one number."""
+    bands = np.ascontiguousarray(registers[:, : BANDS * BAND]).view(np.uint64)
+    return mix(mix(bands) + np.arange(bands.shape[1], dtype=np.uint64)).view(np.int64)
+
+
+def shared_sizes(sets: DataFrame) -> DataFrame:
+    """For each document, how many of its shingles occur in another one of `sets` too (`n_shared`).
+
+    No link can rest on more than these, which rules out heavily edited copies one by one instead of
+    pair by pair.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, 500):
+                part = batch.slice(i, 500)
+                cells = [np.frombuffer(s.as_buffer(), dtype=np.int64) for s in part.column("shingles")]
+                docs = part.column("doc").take(pa.array(np.repeat(np.arange(len(cells)), [len(c) for c in cells])))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(cells)), docs], ["shingle", "doc"])
+
+    each = sets.mapInArrow(run, f"shingle long, doc {sets.schema['doc'].dataType.simpleString()}")
+    own = each.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc").alias("doc")).filter("n = 1").groupBy("doc").agg(F.count("*").alias("n_own"))
+    return sets.select("doc", (F.octet_length("shingles") / 8).alias("n")).join(own, "doc", "left").select("doc", (F.col("n") - F.coalesce("n_own", F.lit(0))).cast("long").alias("n_shared"))
+
+
 def band_keys(nodes: DataFrame) -> DataFrame:
     """One row (key, doc) for each band of a node's registers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                bands = register_rows(batch.column("registers")).view(np.uint64)  # BAND registers of 16 bits
-                keys = mix(mix(bands) + np.arange(bands.shape[1], dtype=np.uint64)).view(np.int64)
+                keys = keys_of(register_rows(batch.column("registers")))
                 docs = batch.column("doc").take(pa.array(np.repeat(np.arange(len(keys)), keys.shape[1])))
                 yield pa.RecordBatch.from_arrays([pa.array(keys.reshape(-1)), docs], ["key", "doc"])
 
@@ -174,14 +200,14 @@ def partners(members: DataFrame, nodes: DataFrame, found: DataFrame, percent: in
     placed = members.select("key", "doc").join(found, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     mixed = placed.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
-    rows = placed.join(mixed.select("key", blocks.alias("blocks")), "key").join(nodes.select("doc", "n_shingles", "registers"), "doc")
+    rows = placed.join(mixed.select("key", blocks.alias("blocks")), "key").join(nodes.select("doc", "n_shingles", "n_shared", "registers"), "doc")
     own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
     rows = rows.withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "doc", "component", "n_shingles", "registers")
+    rows = rows.select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "doc", "component", "n_shingles", "n_shared", "registers")
     kind = members.schema["doc"].dataType.simpleString()
     limit = percent / 100 - SLACK
 
-    def compare(component: np.ndarray, size: np.ndarray, registers: np.ndarray, block: np.ndarray, across: bool) -> Iterator[tuple[np.ndarray, ...]]:
+    def compare(component: np.ndarray, size: np.ndarray, shared: np.ndarray, registers: np.ndarray, block: np.ndarray, across: bool, band: int) -> Iterator[tuple[np.ndarray, ...]]:
         """Places and estimates of the likely pairs in one group."""
         values, counts = np.unique(component, return_counts=True)
         outside = np.flatnonzero(component != values[np.argmax(counts)])
@@ -190,7 +216,8 @@ def partners(members: DataFrame, nodes: DataFrame, found: DataFrame, percent: in
             rows = outside[at : at + step]
             score = estimate((registers[rows, None, :] == registers[None]).sum(axis=2))
             never = component[rows, None] == component[None]
-            never |= 100 * np.minimum(size[rows, None], size[None]) < percent * np.maximum(size[rows, None], size[None])
+            most = np.minimum(shared[rows, None], shared[None])
+            never |= 100 * most < percent * (size[rows, None] + size[None] - most)
             if across:
                 never |= block[rows, None] == block[None]
             score[never] = -1
@@ -200,7 +227,10 @@ def partners(members: DataFrame, nodes: DataFrame, found: DataFrame, percent: in
                 yield rows[top >= limit], partner[top >= limit], top[top >= limit]
             else:
                 x, y = np.nonzero(score >= limit)
-                yield rows[x], y, score[x, y]
+                # a pair that shares several bands comes from the first of them
+                bands = np.ascontiguousarray(registers[:, : BANDS * BAND]).view(np.uint64)
+                once = (bands[rows[x]] == bands[y]).argmax(axis=1) == band
+                yield rows[x][once], y[once], score[x, y][once]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # groups come sorted; the last one of a batch may go on in the next
@@ -213,10 +243,11 @@ def partners(members: DataFrame, nodes: DataFrame, found: DataFrame, percent: in
             edges = np.flatnonzero(np.any([np.diff(x) != 0 for x in names], axis=0)) + 1
             edges = np.concatenate([[0], edges, [group.num_rows] if batch is None else []]).astype(np.int64)
             rest = group.slice(edges[-1])
-            component, block, size = (group.column(c).to_numpy() for c in ("component", "block", "n_shingles"))
+            component, block, size, shared = (group.column(c).to_numpy() for c in ("component", "block", "n_shingles", "n_shared"))
             registers = register_rows(group.column("registers"))
-            found = [(x + a, y + a, score) for a, z in zip(edges[:-1], edges[1:], strict=True)
-                     for x, y, score in compare(component[a:z], size[a:z], registers[a:z], block[a:z], names[1][a] != names[2][a])]
+            bands = (keys_of(registers[edges[:-1]]) == names[0][edges[:-1], None]).argmax(axis=1)
+            found = [(x + a, y + a, score) for a, z, band in zip(edges[:-1], edges[1:], bands, strict=True)
+                     for x, y, score in compare(component[a:z], size[a:z], shared[a:z], registers[a:z], block[a:z], names[1][a] != names[2][a], band)]
             if found:
                 x, y, score = map(np.concatenate, zip(*found, strict=True))
                 docs = group.column("doc").combine_chunks()
@@ -246,7 +277,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     all_docs = materialize(sketches(texts, width), "sketches")
     same_set = ["n_shingles", "digest_a", "digest_b"]
     nodes = all_docs.filter("n_shingles > 0").groupBy(*same_set).agg(F.min("doc").alias("doc"), F.max("registers").alias("registers"))
-    nodes = materialize(nodes, "nodes")
+    all_nodes = nodes = materialize(nodes, "nodes")
     keys = band_keys(nodes)
     shared = keys.groupBy("key").agg(F.min("doc").alias("leader"), F.count("*").alias("n")).filter("n > 1")
     members = materialize(keys.join(shared.select("key", "leader"), "key"), "bands")
@@ -263,9 +294,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # each document with the leader that it shares most bands with
     first = members.filter("doc != leader").groupBy("doc", "leader").count().groupBy("doc").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
     found = components(confirm(first.select(F.col("leader").alias("a"), F.col("doc").alias("b")), sets, percent))
+    nodes = materialize(nodes.join(shared_sizes(sets), "doc"), "candidates")
     for best in (True, False):
         more = confirm(partners(members, nodes, found, percent, best), sets, percent)
         found = components(found.select(F.col("doc").alias("a"), F.col("component").alias("b")).union(more))
-    placed = nodes.join(found, "doc", "left").select(*same_set, F.coalesce("component", "doc").alias("component_id"))
+    placed = all_nodes.join(found, "doc", "left").select(*same_set, F.coalesce("component", "doc").alias("component_id"))
     out = all_docs.select("doc", *same_set).join(placed, same_set, "left").withColumn("component_id", F.coalesce("component_id", "doc"))
     return out.select(F.col("doc").alias(id_col), "n_shingles", "component_id", (F.col("component_id") == F.col("doc")).alias("kept"))
