@@ -25,8 +25,8 @@ from areahealth.llm.words import chunks, find_words, gather, mix
 from areahealth.session import materialize, scratch_path
 
 #: Tokens in a block, and keys in one partition of an exchange, about.
-BLOCK_TOKENS = 1 << 20
-PART_KEYS = 1 << 21
+BLOCK_TOKENS = 1 << 19
+PART_KEYS = 1 << 20
 #: Counts above this are taken as they are.
 DISCOUNTED = 5
 #: Pairs seen less often back off, as Katz has it for pairs seen once.
