@@ -27,7 +27,7 @@ FEATURES = 1_000
 #: A feature occurs in so many of the labelled texts at least.
 LEAST_TEXTS = 4
 #: Words that more than this share of the labelled texts have say little and cost most.
-COMMON_SHARE = 0.2
+COMMON_SHARE = 0.5
 #: Besides words, their first bytes count: inflected and compound words share them.
 BEGINNINGS = (4, 5)
 #: Clean texts score far lower and toxic ones far higher, so the exact place matters little.
