@@ -143,7 +143,7 @@ def geojson_lines(features: DataFrame, properties: list[str], keep: list[str] |
         F.to_json(props, {"ignoreNullFields": "false"}),
         F.lit(',"geometry":'),
         F.when(
-            geometry.isNull(), F.lit("null")
+            F.col("geometry_type").isNull() | F.col("coordinates").isNull(), F.lit("null")
         ).otherwise(
             F.concat(F.lit('{"type":"'), F.col("geometry_type"), F.lit('","coordinates":'), geometry["coordinates"], F.lit("}"))
         ),

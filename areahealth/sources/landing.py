@@ -30,29 +30,16 @@ def source_path(root: str, source: str) -> str:
     return f"{root.rstrip('/')}/{source}.parquet"
 
 
-_READS: dict[tuple[str, str, str, bool], DataFrame] = {}
-
-
 def read_source(spark: SparkSession, root: str, source: str, skip_corrupt: bool = False) -> DataFrame:
     """The whole dataset of one source; ``skip_corrupt`` skips unreadable files.
 
-    The DataFrame (file listing and schema, not data) is reused within a
-    session, so building many plans over one landing folder reads each
-    footer once. Call ``forget`` after new files land in a running session.
+    Files are listed anew on every call, so those that land meanwhile count. The
+    columns of all files are merged; a file without a column has nulls there.
     """
-    key = (spark.sparkContext.applicationId, root.rstrip("/"), source, skip_corrupt)
-    if key not in _READS:
-        reader = spark.read
-        if skip_corrupt:
-            reader = reader.option("ignoreCorruptFiles", "true")
-        _READS[key] = reader.parquet(source_path(root, source))
-    return _READS[key]
-
-
-def forget(root: str | None = None) -> None:
-    """Drop reused source reads (of one landing folder, or all)."""
-    for key in [k for k in _READS if root is None or k[1] == root.rstrip("/")]:
-        del _READS[key]
+    reader = spark.read.option("mergeSchema", "true")
+    if skip_corrupt:
+        reader = reader.option("ignoreCorruptFiles", "true")
+    return reader.parquet(source_path(root, source))
 
 
 def conform(df: DataFrame, columns: dict[str, tuple[str, str]]) -> DataFrame:
@@ -102,7 +89,7 @@ def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     names = pq.ParquetFile(handle).schema_arrow.names
                 rows.append((path, list(names), None))
             except Exception as exc:  # any unreadable file is reported, not raised
-                rows.append((path, None, f"{type(exc).__name__}: {exc}"[:500]))
+                rows.append((path, None, f"{type(exc).__name__}: {exc}"))
         yield pd.DataFrame(rows, columns=["path", "columns", "error"])
 
 

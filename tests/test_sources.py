@@ -104,3 +104,13 @@ def test_snapshot_round_trip(spark):
     series = documents.series_document(explore.series_rollup(scored, "icvs")).collect()[0]
     assert [p["ano"] for p in series["nacional"]] == [2021, 2022]
     assert sorted(series["por_uf"]) == ["RO", "SC"]
+
+
+def test_files_of_other_layouts_and_later_files_count(spark, tmp_path):
+    """The records are made up for the test: the older file lacks a column, another lands later."""
+    path = str(tmp_path / "death_records.parquet")
+    spark.createDataFrame([("1",)], "NUMERODO string").write.parquet(path)
+    assert landing.read_source(spark, str(tmp_path), landing.DEATHS).count() == 1
+    spark.createDataFrame([("2", "2")], "NUMERODO string, ASSISTMED string").write.mode("append").parquet(path)
+    rows = landing.read_source(spark, str(tmp_path), landing.DEATHS).select("NUMERODO", "ASSISTMED").collect()
+    assert sorted(map(tuple, rows)) == [("1", None), ("2", "2")]
