@@ -173,8 +173,7 @@ def similar_areas(df: DataFrame, score: str, cluster: str = "cluster", key: str
     reps = base.withColumn(
         "__ord", F.row_number().over(Window.partitionBy(cluster, "__s").orderBy(key))
     ).where(F.col("__ord") <= k + 1).drop("__ord")
-    # Distinct values are numbered by a distributed sort, so a cluster holding
-    # most areas is not numbered in one task.
+    # Only distinct values are numbered, so a cluster's areas are never sorted in one task.
     values = sorted_positions(base.select(cluster, "__s").distinct(), [cluster, "__s"], cluster, output="__i").drop("__n")
     near = values.select(
         cluster,

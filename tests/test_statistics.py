@@ -166,6 +166,20 @@ def test_sorted_positions_match_a_full_sort(spark):
     assert quint == {c: min(5, (5 * i) // n + 1) for (c, _), (i, n) in want.items()}
 
 
+def test_quintiles_of_a_wide_panel_match_a_full_sort(spark):
+    """200,000 rows with further columns, whether or not equal exchanges are reused."""
+    df = spark.range(200_000).selectExpr("lpad(id, 6, '0') codmun", "2022 ano", "round(pmod(hash(id), 10001) / 100, 2) s", "uuid() note", "id * 2 more")
+    pdf = df.select("codmun", "s").toPandas().sort_values(["s", "codmun"])
+    want = dict(zip(pdf["codmun"], (5 * np.arange(len(pdf)) // len(pdf) + 1)))
+    try:
+        for reuse in ("true", "false"):
+            spark.conf.set("spark.sql.exchange.reuse", reuse)
+            got = index.ordinal_quintiles(df, "s", output="q").select("codmun", "q").toPandas()
+            assert dict(zip(got["codmun"], got["q"])) == want
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
 def test_weighted_score_applies_group_weights(spark):
     df = spark.createDataFrame([("a", 2021, 1.0, 2.0), ("b", 2021, 3.0, None), ("c", 2022, 1.0, 1.0)], "codmun string, ano int, x1 double, x2 double")
     weights = spark.createDataFrame([(2021, 0.25, 0.75, 0.9), (2022, 0.0, 1.0, None)], "ano int, w1 double, w2 double, share double")
