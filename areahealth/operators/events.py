@@ -175,6 +175,11 @@ def physicians_by_area(staff: DataFrame) -> DataFrame:
     return staff.where(is_physician()).groupBy("codmun").agg(F.count(F.lit(1)).alias("medicos"))
 
 
+def physicians_by_staffed_area(staff: DataFrame) -> DataFrame:
+    """Physician rows per area that has any staff, 0 where none is a physician."""
+    return staff.groupBy("codmun").agg(F.count_if(is_physician()).alias("medicos"))
+
+
 def distinct_physicians_by_area(staff: DataFrame) -> DataFrame:
     """Distinct physicians per area.
 

@@ -55,8 +55,9 @@ def _has_rows(df: DataFrame) -> Column:
 def capacity_snapshot(beds: DataFrame, physicians: DataFrame) -> DataFrame:
     """``(codmun, leitos_sus, medicos)`` per area present in either snapshot.
 
-    An area missing from one table gets 0 there when that table has any rows,
-    else null; the "has rows" tests are scalar subqueries, not joins.
+    ``physicians`` has a row for every area with staff, so that areas without a
+    physician stay. An area missing from one table gets 0 there when that table
+    has any rows, else null; the "has rows" tests are scalar subqueries, not joins.
     """
     joined = beds.join(physicians, "codmun", "full")
     return joined.select(

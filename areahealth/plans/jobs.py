@@ -9,16 +9,23 @@ their output folder from the shared folder of the session (see
 
 from __future__ import annotations
 
+import logging
 import os
+import uuid
+from collections.abc import Callable, Iterable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areahealth.functions.catalog import INDICATOR_NAMES
 from areahealth.operators import events, panel
-from areahealth.session import materialize
+from areahealth.session import materialize, output_dir
 from areahealth.sources import geography, landing, population, registries
 
+log = logging.getLogger(__name__)
+
 SNAPSHOT_YEAR = 2022
 SNAPSHOT_MONTH = 12
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -144,7 +151,8 @@ def distinct_physicians_by_area(spark: SparkSession, root: str, year: int = SNAP
 def capacity_snapshot(spark: SparkSession, root: str, year: int = SNAPSHOT_YEAR, month: int = SNAPSHOT_MONTH) -> DataFrame:
     """Public beds and physician rows per area from one December snapshot."""
     return panel.capacity_snapshot(
-        beds_by_area(spark, root, year, month), physicians_by_area(spark, root, year, month)
+        beds_by_area(spark, root, year, month),
+        events.physicians_by_staffed_area(snapshot_staff(spark, root, year, month)),
     )
 
 
@@ -200,14 +208,13 @@ def boundary_features(spark: SparkSession, root: str, out_dir: str | None = None
     """Boundary features keyed by area code with coordinates rounded to four decimals.
 
     The merged features are also written as GeoJSON text, one feature per
-    line, in one folder per state under ``out_dir`` (default: ``boundaries``
-    in the published folder), replacing the previous copy. Returns the
-    feature table.
+    line, in one folder per state under ``boundaries`` in ``out_dir`` (default:
+    a new output folder). Returns the feature table.
     """
     from areahealth.sinks import documents
 
     features = geography.boundary_features(landing.read_source(spark, root, landing.BOUNDARIES))
-    target = out_dir or os.path.join(_published_dir(spark), "boundaries")
+    target = os.path.join(out_dir or output_dir(spark, "published"), "boundaries")
     documents.write_geojson_lines(features, target, ["codmun", "uf"], partition_by=["uf"])
     return features
 
@@ -318,72 +325,70 @@ def indicator_panel(spark: SparkSession, root: str) -> DataFrame:
 # --- ingest to clean tables ---------------------------------------------------------
 
 
-def _ingest(spark: SparkSession, root: str, source: str, conformed: DataFrame, name: str, partition_by: list[str], out_dir: str | None) -> DataFrame:
+def _ingest(spark: SparkSession, root: str, source: str, conform: Callable[[DataFrame], DataFrame], partition_by: list[str], out_dir: str | None) -> DataFrame:
     """Write a conformed table partitioned for pruning, and the list of unreadable files.
 
-    Unreadable files are skipped by the scan and listed in
-    ``<out>/<name>_unreadable`` with the reason, so a bad file never stops
-    the run silently. Returns the clean table as read back.
+    Each run writes to a new folder in ``out_dir``. Files are read strictly. If
+    that fails, every file is read through to find the damaged ones, and all others
+    are written in a second attempt; a failure with another cause is raised. The
+    damaged files are listed with the reason in ``unreadable`` beside the table.
+    Returns the clean table as read back.
     """
-    import logging
-
-    from areahealth.session import shared_dir
-
-    out = out_dir or os.path.join(shared_dir(spark), "clean")
-    target = os.path.join(out, name)
-    # Rows are clustered by the partition columns so few tasks write each
-    # partition; the rebalance hint lets adaptive execution split a hot
-    # partition (one state can hold a large share of the rows) over several
-    # tasks and merge small ones, and a row cap per file bounds file size.
-    (
-        conformed.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy(*partition_by)
-        .parquet(target)
-    )
-    bad = landing.unreadable_files(spark, root, source)
-    bad.write.mode("overwrite").parquet(os.path.join(out, f"{name}_unreadable"))
-    n_bad = spark.read.parquet(os.path.join(out, f"{name}_unreadable")).count()
-    if n_bad:
-        logging.getLogger(__name__).warning("%d unreadable %s files listed in %s_unreadable", n_bad, source, target)
-    return spark.read.parquet(target).select(*conformed.columns)
+    run = os.path.join(out_dir, f"{source}-{uuid.uuid4().hex[:12]}") if out_dir else output_dir(spark, source)
+
+    def write(name: str, without: Iterable[str] = ()) -> DataFrame:
+        clean = conform(landing.read_source(spark, root, source, without))
+        # Rows are clustered by the partition columns so few tasks write each
+        # partition; the rebalance hint lets adaptive execution split a hot
+        # partition (one state can hold a large share of the rows) over several
+        # tasks and merge small ones, and a row cap per file bounds file size.
+        (
+            clean.hint("rebalance", *partition_by)
+            .write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+            .partitionBy(*partition_by)
+            .parquet(os.path.join(run, name))
+        )
+        return spark.read.schema(clean.schema).parquet(os.path.join(run, name)).select(*clean.columns)
+
+    unreadable = os.path.join(run, "unreadable")
+    try:
+        table = write("table")
+        spark.createDataFrame([], "path string, error string").write.parquet(unreadable)
+        return table
+    except (PySparkException, Py4JJavaError):
+        landing.unreadable_files(spark, root, source).write.parquet(unreadable)
+        damaged = [r["path"] for r in spark.read.parquet(unreadable).select("path").collect()]
+        if not damaged:
+            raise
+    log.warning("%d unreadable %s files are listed in %s", len(damaged), source, unreadable)
+    return write("readable", damaged)
 
 
 def ingest_death_records(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Clean per-death table partitioned by year and state."""
-    df = registries.scan_deaths(spark, root, skip_corrupt=True)
-    return _ingest(spark, root, landing.DEATHS, df, "deaths", ["ano", "uf"], out_dir)
+    return _ingest(spark, root, landing.DEATHS, registries.deaths, ["ano", "uf"], out_dir)
 
 
 def ingest_birth_records(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Clean per-birth table with care flags, partitioned by year and state."""
-    df = registries.scan_births(spark, root, skip_corrupt=True).drop("dtnasc")
-    return _ingest(spark, root, landing.BIRTHS, df, "births", ["ano", "uf"], out_dir)
+    return _ingest(spark, root, landing.BIRTHS, lambda raw: registries.births(raw).drop("dtnasc"), ["ano", "uf"], out_dir)
 
 
 def ingest_admission_records(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Clean per-admission table with diagnosis flags, partitioned by year, state and month."""
-    df = registries.scan_admissions(spark, root, skip_corrupt=True)
-    df = df.select("n_aih", "codmunres", "ano", "mes", "uf", "cid3", "val_tot", "dias", "icsap", "diabetes")
-    return _ingest(spark, root, landing.ADMISSIONS, df, "admissions", ["ano", "uf", "mes"], out_dir)
+    columns = ["n_aih", "codmunres", "ano", "mes", "uf", "cid3", "val_tot", "dias", "icsap", "diabetes"]
+    return _ingest(spark, root, landing.ADMISSIONS, lambda raw: registries.admissions(raw).select(*columns), ["ano", "uf", "mes"], out_dir)
 
 
 # --- the index ----------------------------------------------------------------------
 
 
-def _published_dir(spark: SparkSession) -> str:
-    from areahealth.session import shared_dir
-
-    return os.path.join(shared_dir(spark), "published")
-
-
 def health_index_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The whole refresh: scored area-year panel, written documents, returned summaries."""
     from areahealth.plans import refresh
 
     scored = materialize(refresh.refresh(spark, root), "refresh")
-    refresh.publish(scored, out_dir or _published_dir(spark))
+    refresh.publish(scored, out_dir or output_dir(spark, "published"))
     return refresh.summaries(scored).select(
         "codmun", "ano", "nome", "uf", "regiao", "populacao",
         *INDICATOR_NAMES, "flag_mal_definidos",
@@ -430,9 +435,7 @@ def kmeans_typology(spark: SparkSession, root: str) -> DataFrame:
     from areahealth.plans import refresh
 
     opts = refresh.RefreshOptions()
-    panel_df = materialize(refresh.build_panel(spark, root, opts), "panel")
-    scored = materialize(refresh.score_panel(refresh.normalise_panel(panel_df, opts), opts), "scored")
-    labelled = refresh.cluster_latest(scored, opts)
+    labelled = refresh.cluster_latest(refresh.scored_panel(spark, root, opts), opts)
     return panel.latest_slice(labelled).select(
         "codmun", "ano", "populacao", "sub_desfechos", "sub_acesso", "sub_qualidade", "icvs", "cluster"
     )
@@ -442,7 +445,7 @@ def export_profiles(spark: SparkSession, root: str, out_dir: str | None = None)
     """Write one profile document per area of the latest year and return them as read back."""
     from areahealth.plans import refresh
 
-    paths = refresh.publish(health_index_refresh_scored(spark, root), out_dir or _published_dir(spark))
+    paths = refresh.publish(health_index_refresh_scored(spark, root), out_dir or output_dir(spark, "published"))
     return spark.read.json(paths["profiles"])
 
 
@@ -461,7 +464,7 @@ def published_lookup(spark: SparkSession, root: str, code: str | None = None) ->
     from areahealth.plans import refresh
     from areahealth.sinks import published
 
-    paths = refresh.publish(health_index_refresh_scored(spark, root), _published_dir(spark))
+    paths = refresh.publish(health_index_refresh_scored(spark, root), output_dir(spark, "published"))
     return published.lookup(spark, paths["snapshot"], paths["profiles"], code)
 
 
@@ -470,5 +473,5 @@ def index_ranking(spark: SparkSession, root: str) -> DataFrame:
     from areahealth.operators import explore
     from areahealth.plans import refresh
 
-    scored = refresh.refresh(spark, root)
+    scored = refresh.scored_panel(spark, root, refresh.RefreshOptions())
     return explore.top_vulnerable(panel.latest_slice(scored), "icvs")

@@ -19,10 +19,12 @@ re-reads the last written table rather than recomputing from raw files.
 
 from __future__ import annotations
 
+import logging
 import os
-from collections.abc import Iterable
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,13 @@ from areahealth.session import materialize
 from areahealth.sinks import documents
 from areahealth.sources import geography, landing, population, registries
 
+log = logging.getLogger(__name__)
+
+# The fields that the counts read, for registries that have not landed.
+DEATH_FIELDS = "codmunres string, ano int, idade_raw string, idade_anos double, causabas string, cid3 string, assistmed string"
+BIRTH_FIELDS = "codmunres string, ano int, cesarea boolean, prenatal_inadequado boolean"
+ADMISSION_FIELDS = "codmunres string, ano int, icsap boolean, diabetes boolean"
+
 SCORE_FIELDS = ["icvs", "sub_desfechos", "sub_acesso", "sub_qualidade", "icvs_quintil"]
 SUMMARY_FIELDS = ["codmunicipio", "nome", "uf", "regiao", "populacao"] + SCORE_FIELDS + ["cluster"]
 
@@ -50,7 +59,7 @@ SUMMARY_FIELDS = ["codmunicipio", "nome", "uf", "regiao", "populacao"] + SCORE_F
 class RefreshOptions:
     """Parameters of a refresh; the defaults reproduce the published index."""
 
-    years: tuple[int, ...] = tuple(range(2016, 2023))
+    years: tuple[int, ...] | None = None  # all years with a population table
     ufs: tuple[str, ...] | None = None
     snapshot_year: int | None = None
     snapshot_month: int = 12
@@ -88,15 +97,38 @@ def attach_metadata(df: DataFrame, dimension: DataFrame | None) -> DataFrame:
 
 
 def build_panel(spark: SparkSession, root: str, opts: RefreshOptions) -> DataFrame:
-    """Counts, capacity, metadata and indicators on the population spine."""
-    deaths = registries.scan_deaths(spark, root, opts.ufs, opts.years)
-    births = registries.scan_births(spark, root, opts.ufs, opts.years)
-    adms = registries.scan_admissions(spark, root, opts.ufs, opts.years)
-    snap_year = opts.snapshot_year or max(opts.years)
-    beds = registries.scan_beds(spark, root, opts.ufs, [snap_year], [opts.snapshot_month])
-    staff = registries.scan_professionals(spark, root, opts.ufs, [snap_year], [opts.snapshot_month])
-    capacity = panel.capacity_snapshot(events.beds_by_area(beds), events.physicians_by_area(staff))
-    spine = population.read_spine(spark, root, opts.years)
+    """Counts, capacity, metadata and indicators on the population spine.
+
+    A source that has not landed counts as empty. Without any population table
+    every known area gets a row with null population.
+    """
+
+    def landed(scan: Callable[[], DataFrame], schema: str) -> DataFrame:
+        try:
+            return scan()
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            log.warning("continuing without a source: %s", exc)
+            return spark.createDataFrame([], schema)
+
+    def source(name: str, schema: str) -> DataFrame:
+        return landed(lambda: landing.read_source(spark, root, name), schema)
+
+    localities = source(landing.LOCALITIES, "id long, nome string, microrregiao struct<mesorregiao: struct<UF: struct<sigla: string>>>")
+    office = "ordem int, D1C string, ano int, V string"
+    tables = population.year_tables(source(landing.POPULATION, office), source(landing.CENSUS, office))
+    present = population.present_years(tables)
+    years = opts.years or present or population.DEFAULT_YEARS
+    spine = population.population_for_years(tables, years) if present else population.fallback_spine(localities, years)
+
+    deaths = landed(lambda: registries.scan_deaths(spark, root, opts.ufs, years), DEATH_FIELDS)
+    births = landed(lambda: registries.scan_births(spark, root, opts.ufs, years), BIRTH_FIELDS)
+    adms = landed(lambda: registries.scan_admissions(spark, root, opts.ufs, years), ADMISSION_FIELDS)
+    snapshot = (opts.ufs, [opts.snapshot_year or max(years)], [opts.snapshot_month])
+    beds = landed(lambda: registries.scan_beds(spark, root, *snapshot), "codmun string, leitos_sus double")
+    staff = landed(lambda: registries.scan_professionals(spark, root, *snapshot), "codmun string, cbo string")
+    capacity = panel.capacity_snapshot(events.beds_by_area(beds), events.physicians_by_staffed_area(staff))
     if opts.restrict_spine and opts.ufs:
         spine = spine.where(state_of_code("codmun").isin(list(opts.ufs)))
     wide = panel.indicator_panel(
@@ -106,8 +138,7 @@ def build_panel(spark: SparkSession, root: str, opts: RefreshOptions) -> DataFra
         events.admission_counts(adms),
         capacity,
     )
-    dimension = geography.locality_dimension(landing.read_source(spark, root, landing.LOCALITIES))
-    return attach_metadata(wide, dimension)
+    return attach_metadata(wide, geography.locality_dimension(localities))
 
 
 def normalise_panel(df: DataFrame, opts: RefreshOptions) -> DataFrame:
@@ -139,8 +170,8 @@ def score_panel(df: DataFrame, opts: RefreshOptions) -> DataFrame:
 
 def cluster_latest(scored: DataFrame, opts: RefreshOptions) -> DataFrame:
     """K-means typology of the latest year, renumbered by mean composite; other years null."""
-    latest = panel.latest_slice(scored)
     subs = list(SUBINDEX_COLUMNS.values())
+    latest = panel.latest_slice(scored).select("codmun", "ano", "populacao", "icvs", *subs)
     feats, zcols = typology.cluster_features(latest, subs)
     labelled = typology.kmeans_typology(feats, zcols, opts.n_clusters, opts.seed, opts.starts)
     labelled = typology.order_clusters(labelled, "cluster", "icvs")
@@ -148,13 +179,17 @@ def cluster_latest(scored: DataFrame, opts: RefreshOptions) -> DataFrame:
     return scored.join(labels, ["codmun", "ano"], "left")
 
 
+def scored_panel(spark: SparkSession, root: str, opts: RefreshOptions) -> DataFrame:
+    """Indicators, smoothed and normalised values and scores, without the typology."""
+    panel_df = materialize(build_panel(spark, root, opts), "panel")
+    normalised = materialize(normalise_panel(panel_df, opts), "normalised")
+    return materialize(score_panel(normalised, opts), "scored")
+
+
 def refresh(spark: SparkSession, root: str, opts: RefreshOptions | None = None) -> DataFrame:
     """The scored panel: indicators, smoothed and normalised values, scores and clusters."""
     opts = opts or RefreshOptions()
-    panel_df = materialize(build_panel(spark, root, opts), "panel")
-    normalised = materialize(normalise_panel(panel_df, opts), "normalised")
-    scored = materialize(score_panel(normalised, opts), "scored")
-    return cluster_latest(scored, opts)
+    return cluster_latest(scored_panel(spark, root, opts), opts)
 
 
 def summaries(scored: DataFrame) -> DataFrame:
@@ -170,15 +205,11 @@ def publish(scored: DataFrame, out_dir: str, by_area: bool = False) -> dict[str,
     paths = {k: os.path.join(out_dir, k) for k in ("snapshot", "profiles", "series")}
     names = rows.select("codmun", "nome")
     snapshot = documents.snapshot_document(rows, names, [f for f in SUMMARY_FIELDS if f != "nome"])
-    documents.write_document(snapshot, paths["snapshot"])
+    documents.write_document(snapshot.withColumnRenamed("anos", "anos_disponiveis"), paths["snapshot"])
     long = panel.indicators_long(rows)
+    long = long.withColumns({c: round_half_even(c, 2) for c in ("valor", "valor_suavizado")})
     profiles = documents.profile_documents(rows, long, SUMMARY_FIELDS, SCORE_FIELDS)
     documents.write_profiles(profiles, paths["profiles"], by_area)
-    series = documents.series_document(explore.series_rollup(rows, "icvs"))
+    series = documents.series_document(explore.series_rollup(rows, "icvs"), mean="icvs_medio")
     documents.write_document(series, paths["series"])
     return paths
-
-
-def rounded_indicators(df: DataFrame, names: Iterable[str] = INDICATOR_NAMES) -> DataFrame:
-    """Indicators rounded to two decimals, as published."""
-    return df.withColumns({n: round_half_even(n, 2) for n in names})

@@ -163,12 +163,12 @@ _BEDS = """bd AS (
   FROM bed_records WHERE ano = 2022 AND mes = 12 GROUP BY 1
 )"""
 _DOCS = """dc AS (
-  SELECT substr(CODUFMUN, 1, 6) AS codmun, CAST(count(*) AS BIGINT) AS medicos
-  FROM staff_records WHERE ano = 2022 AND mes = 12 AND starts_with(CBO, '225') GROUP BY 1
+  SELECT substr(CODUFMUN, 1, 6) AS codmun, CAST(count(*) FILTER (starts_with(CBO, '225')) AS BIGINT) AS medicos
+  FROM staff_records WHERE ano = 2022 AND mes = 12 GROUP BY 1
 )"""
 
 BEDS_BY_AREA = f"WITH {_BEDS} SELECT codmun, leitos_sus FROM bd"
-PHYSICIANS_BY_AREA = f"WITH {_DOCS} SELECT codmun, medicos FROM dc"
+PHYSICIANS_BY_AREA = f"WITH {_DOCS} SELECT codmun, medicos FROM dc WHERE medicos > 0"
 DISTINCT_PHYSICIANS_BY_AREA = """SELECT substr(CODUFMUN, 1, 6) AS codmun, CAST(count(DISTINCT PROF_ID) AS BIGINT) AS medicos_distintos
 FROM staff_records WHERE ano = 2022 AND mes = 12 AND starts_with(CBO, '225') GROUP BY 1"""
 

@@ -57,6 +57,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "tables", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def output_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for what one run leaves behind, apart from the intermediate tables."""
+    return os.path.join(shared_dir(spark), "output", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
 def materialize(df, name: str):
     """Write ``df`` as Parquet under the shared folder and read it back.
 

@@ -9,9 +9,6 @@ written as JSON Lines by many tasks.
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,21 +18,22 @@ from areahealth.operators.panel import latest_slice
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
-def _point() -> F.Column:
+def _point(mean: str) -> F.Column:
     return F.struct(
         F.col("ano").cast("int").alias("ano"),
-        F.col("media_indice").cast("double").alias("media_indice"),
+        F.col("media_indice").cast("double").alias(mean),
         F.col("n_municipios").cast("long").alias("n_municipios"),
     )
 
 
-def series_document(rollup: DataFrame) -> DataFrame:
+def series_document(rollup: DataFrame, mean: str = "media_indice") -> DataFrame:
     """One row: national points and per-state and per-region maps of year-ordered points.
 
-    ``rollup`` is the output of ``series_rollup``. Arrays are sorted by year
+    ``rollup`` is the output of ``series_rollup``; ``mean`` names each point's mean
+    score in the document. Arrays are sorted by year
     and map entries by key, so the document is the same on every run.
     """
-    arrays = rollup.groupBy("nivel", "grupo").agg(F.array_sort(F.collect_list(_point())).alias("pontos"))
+    arrays = rollup.groupBy("nivel", "grupo").agg(F.array_sort(F.collect_list(_point(mean))).alias("pontos"))
 
     def grouped(level: str) -> F.Column:
         entry = F.when(F.col("nivel") == level, F.struct(F.col("grupo").alias("k"), F.col("pontos").alias("v")))
@@ -44,7 +42,7 @@ def series_document(rollup: DataFrame) -> DataFrame:
     return arrays.agg(
         F.coalesce(
             F.first(F.when(F.col("nivel") == NATIONAL, F.col("pontos")), ignorenulls=True),
-            F.array().cast("array<struct<ano:int,media_indice:double,n_municipios:bigint>>"),
+            F.array().cast(f"array<struct<ano:int,{mean}:double,n_municipios:bigint>>"),
         ).alias("nacional"),
         grouped(BY_STATE).alias("por_uf"),
         grouped(BY_REGION).alias("por_regiao"),
@@ -70,19 +68,19 @@ def snapshot_document(scored: DataFrame, names: DataFrame, fields: list[str], ke
 
 
 def write_document(doc: DataFrame, path: str) -> DataFrame:
-    """Write a one-row document as a single JSON file in ``path``, replacing it.
+    """Write a one-row document as a single JSON file in ``path``, a new folder.
 
     The content is deterministic (sorted years, arrays and map keys), so a
     rerun after a stop writes the same document. Returns the document as
     read back from ``path``.
     """
-    doc.coalesce(1).write.mode("overwrite").options(**JSON_OPTIONS).json(path)
+    doc.coalesce(1).write.options(**JSON_OPTIONS).json(path)
     return doc.sparkSession.read.schema(doc.schema).json(path)
 
 
 def write_profiles(profiles: DataFrame, path: str, by_area: bool = False) -> None:
     """Write one JSON document per area: JSON Lines, or one folder per area on request."""
-    writer = profiles.write.mode("overwrite").options(**JSON_OPTIONS)
+    writer = profiles.write.options(**JSON_OPTIONS)
     if by_area:
         writer = writer.partitionBy("codmun")
     writer.json(path)
@@ -153,17 +151,13 @@ def geojson_lines(features: DataFrame, properties: list[str], keep: list[str] |
 
 
 def write_geojson_lines(features: DataFrame, path: str, properties: list[str], partition_by: list[str] | None = None) -> None:
-    """Write features as newline-delimited GeoJSON text, replacing the folder.
+    """Write features as newline-delimited GeoJSON text to a new folder.
 
     With ``partition_by`` (for example the state) each value gets its own
     sub-folder, so a map page loads only its state's features.
     """
     lines = geojson_lines(features, properties, partition_by)
-    writer = lines.write.mode("overwrite")
+    writer = lines.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.text(path)
-
-
-def fresh_path(base: str, name: str) -> str:
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")

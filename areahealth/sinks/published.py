@@ -19,7 +19,7 @@ SUMMARY_SCHEMA = (
 
 
 def snapshot_schema(summary: str = SUMMARY_SCHEMA) -> str:
-    return f"ano int, anos array<int>, municipios map<string,{summary}>"
+    return f"ano int, municipios map<string,{summary}>"
 
 
 def snapshot_rows(spark: SparkSession, path: str, summary: str = SUMMARY_SCHEMA) -> DataFrame:

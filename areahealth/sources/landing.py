@@ -30,16 +30,20 @@ def source_path(root: str, source: str) -> str:
     return f"{root.rstrip('/')}/{source}.parquet"
 
 
-def read_source(spark: SparkSession, root: str, source: str, skip_corrupt: bool = False) -> DataFrame:
-    """The whole dataset of one source; ``skip_corrupt`` skips unreadable files.
+def read_source(spark: SparkSession, root: str, source: str, without: Iterable[str] = ()) -> DataFrame:
+    """The whole dataset of one source, leaving out the files named in ``without``.
 
     Files are listed anew on every call, so those that land meanwhile count. The
-    columns of all files are merged; a file without a column has nulls there.
+    columns of all files are merged; a file without a column has nulls there. A
+    damaged file stops the read: ``unreadable_files`` names those to leave out.
     """
-    reader = spark.read.option("mergeSchema", "true")
-    if skip_corrupt:
-        reader = reader.option("ignoreCorruptFiles", "true")
-    return reader.parquet(source_path(root, source))
+    path = source_path(root, source)
+    without = list(without)
+    merged = spark.read.option("mergeSchema", "true")
+    if not without:
+        return merged.parquet(path)
+    schema = merged.option("ignoreCorruptFiles", "true").parquet(path).schema
+    return spark.read.schema(schema).parquet(path).where(~F.col("_metadata.file_path").isin(without))
 
 
 def conform(df: DataFrame, columns: dict[str, tuple[str, str]]) -> DataFrame:
@@ -58,16 +62,7 @@ def conform(df: DataFrame, columns: dict[str, tuple[str, str]]) -> DataFrame:
     return df.select(*out)
 
 
-def first_present(df: DataFrame, candidates: Iterable[str]) -> str | None:
-    """The first candidate column the frame has, compared without case."""
-    present = {c.lower(): c for c in df.columns}
-    for cand in candidates:
-        if cand.lower() in present:
-            return present[cand.lower()]
-    return None
-
-
-_FOOTER_SCHEMA = T.StructType(
+_FILE_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
         T.StructField("columns", T.ArrayType(T.StringType())),
@@ -76,7 +71,7 @@ _FOOTER_SCHEMA = T.StructType(
 )
 
 
-def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _inspect(batches: Iterator[pd.DataFrame], read_rows: bool) -> Iterator[pd.DataFrame]:
     import pyarrow.parquet as pq
     from pyarrow import fs as pafs
 
@@ -84,49 +79,74 @@ def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for path in batch["path"]:
             try:
-                filesystem, inner = pafs.FileSystem.from_uri(path)
+                filesystem, inner = pafs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
                 with filesystem.open_input_file(inner) as handle:
-                    names = pq.ParquetFile(handle).schema_arrow.names
-                rows.append((path, list(names), None))
+                    file = pq.ParquetFile(handle)
+                    for _ in file.iter_batches() if read_rows else ():
+                        pass
+                    rows.append((path, [c.lower() for c in file.schema_arrow.names], None))
             except Exception as exc:  # any unreadable file is reported, not raised
                 rows.append((path, None, f"{type(exc).__name__}: {exc}"))
         yield pd.DataFrame(rows, columns=["path", "columns", "error"])
 
 
-def file_footers(spark: SparkSession, root: str, source: str) -> DataFrame:
-    """One row per data file of a source: its column names, or why it cannot be read.
+def inspect_files(spark: SparkSession, root: str, source: str, read_rows: bool = False, partitions: dict[str, list] | None = None) -> DataFrame:
+    """One row per data file of a source: its lower-case column names, or why it cannot be read.
 
-    Files are listed by Spark and their footers are opened in executor tasks,
-    so only metadata is read and the work spreads over the cluster.
+    Files are opened in executor tasks, so the work spreads over the cluster.
+    Only footers are read, unless ``read_rows`` asks for every row, a batch at a
+    time. ``partitions`` lists wanted values of folder columns such as ``ano``;
+    those that the folders do not carry are passed over.
     """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
-        .load(source_path(root, source))
-        .select("path")
-    )
-    return listing.mapInPandas(_read_footers, _FOOTER_SCHEMA)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(source_path(root, source))
+    for name, wanted in (partitions or {}).items():
+        if name in files.columns:
+            files = files.where(F.col(name).isin(wanted))
+    paths = files.select(F.col("_metadata.file_path").alias("path"))
+    return paths.mapInPandas(lambda batches: _inspect(batches, read_rows), _FILE_SCHEMA)
 
 
 def unreadable_files(spark: SparkSession, root: str, source: str) -> DataFrame:
-    """``(path, error)`` for every file of a source that cannot be opened as Parquet."""
-    return file_footers(spark, root, source).where(F.col("error").isNotNull()).select("path", "error")
+    """``(path, error)`` for every file of a source with a damaged footer or damaged rows."""
+    files = inspect_files(spark, root, source, read_rows=True)
+    return files.where(F.col("error").isNotNull()).select("path", "error")
 
 
-def layout_groups(spark: SparkSession, root: str, source: str) -> dict[tuple[str, ...], list[str]]:
-    """Readable files grouped by their column layout (sorted lower-case names).
+def read_aliased(spark: SparkSession, root: str, source: str, aliases: dict[str, Iterable[str]], partitions: dict[str, list] | None = None) -> DataFrame:
+    """A source with added columns that files name differently.
 
-    Registries change layout between years; aliases must be chosen per
-    layout, not per row. The result holds one entry per distinct layout, and
-    each group is then read with one scan.
+    ``aliases`` maps an added column to its candidate names; each file uses the
+    first one that it has, for all its rows, even where the value is null. When
+    all files choose alike this is a plain selection. Otherwise each row finds
+    its file's choice by path. ``partitions`` narrows the files looked at, as in
+    ``inspect_files``; rows of other files may be left out.
     """
-    rows = (
-        file_footers(spark, root, source)
-        .where(F.col("error").isNull())
-        .select("path", F.array_sort(F.transform("columns", F.lower)).alias("layout"))
-        .groupBy("layout")
-        .agg(F.collect_list("path").alias("paths"))
-        .collect()
+    raw = read_source(spark, root, source)
+    present = {c.lower(): c for c in raw.columns}
+    found = {name: [c for c in candidates if c.lower() in present] for name, candidates in aliases.items()}
+    lacking = [name for name, candidates in found.items() if not candidates]
+    if lacking:
+        raise ValueError(f"{source} files lack a column for {', '.join(lacking)}: {raw.columns}")
+    if all(len(candidates) == 1 for candidates in found.values()):
+        return raw.withColumns({name: F.col(f"`{present[c[0].lower()]}`") for name, c in found.items()})
+
+    def choice(candidates: list[str]) -> F.Column:
+        return F.coalesce(*[F.when(F.array_contains("columns", c.lower()), F.lit(c.lower())) for c in candidates])
+
+    files = inspect_files(spark, root, source, partitions=partitions).select(
+        F.col("path").alias("__path"), "error", *[choice(c).alias(f"__{name}") for name, c in found.items()]
     )
-    return {tuple(r["layout"]): list(r["paths"]) for r in rows}
+    # One row per combination of aliases in use, however many files there are.
+    layouts = files.groupBy(*[f"__{name}" for name in found]).agg(F.min("error").alias("error")).collect()
+    for layout in layouts:
+        if None in layout[:-1]:
+            raise ValueError(f"a {source} file cannot be read or lacks a needed column: {layout.asDict()}")
+    if len(layouts) <= 1:
+        chosen = {name: layouts[0][f"__{name}"] if layouts else c[0].lower() for name, c in found.items()}
+        return raw.withColumns({name: F.col(f"`{present[c]}`") for name, c in chosen.items()})
+    rows = raw.withColumn("__path", F.col("_metadata.file_path")).join(files.drop("error"), "__path")
+    values = {
+        name: F.coalesce(*[F.when(F.col(f"__{name}") == c.lower(), F.col(f"`{present[c.lower()]}`")) for c in candidates])
+        for name, candidates in found.items()
+    }
+    return rows.withColumns(values).drop("__path", *[f"__{name}" for name in found])

@@ -56,10 +56,10 @@ def dedupe_census(raw: DataFrame, year: int = CENSUS_YEAR) -> DataFrame:
 def year_tables(estimates: DataFrame, census: DataFrame) -> DataFrame:
     """All yearly population tables as one ``(codmun, ano, populacao)`` frame.
 
-    Estimates supply the years up to 2021 and the census supplies 2022.
+    The census supplies its year and the estimates all others.
     """
     est = first_by_order(
-        valid_population(estimates, keep_order=True).where(F.col("ano") <= ESTIMATE_LAST_YEAR)
+        valid_population(estimates, keep_order=True).where(F.col("ano") != CENSUS_YEAR)
     ).select("codmun", "ano", "populacao")
     return est.unionByName(dedupe_census(census))
 
@@ -117,6 +117,11 @@ def fallback_spine(areas: DataFrame, years: Iterable[int] = DEFAULT_YEARS) -> Da
     )
 
 
+def present_years(tables: DataFrame) -> tuple[int, ...]:
+    """The years that have a population table, in order."""
+    return tuple(sorted(r["ano"] for r in tables.select("ano").distinct().collect()))
+
+
 def read_spine(spark: SparkSession, root: str, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
     from areahealth.sources import landing
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areahealth.functions.catalog import DIABETES_CODES, SENSITIVE_ADMISSION_CODES
@@ -53,7 +53,7 @@ ADMISSION_COLUMNS = {
     "dias": ("QT_DIARIAS", "string"),
 }
 
-# Facility files name the same fields differently across years; the first alias present wins.
+# Facility files name the same fields differently across years; the first alias in a file wins.
 AREA_CODE_ALIASES = ("CODUFMUN", "MUNCODIG", "CO_MUNICIO")
 BED_COUNT_ALIASES = ("QT_SUS", "QT_EXIST")
 OCCUPATION_ALIASES = ("CBO", "CBO_OCUPA", "CO_CBO")
@@ -134,87 +134,54 @@ def admissions(raw: DataFrame, sensitive_codes: Iterable[str] = SENSITIVE_ADMISS
     )
 
 
-def scan_deaths(spark: SparkSession, root: str, ufs=None, years=None, skip_corrupt: bool = False) -> DataFrame:
-    return deaths(_filter(landing.read_source(spark, root, landing.DEATHS, skip_corrupt), ufs, years))
+def scan_deaths(spark: SparkSession, root: str, ufs=None, years=None) -> DataFrame:
+    return deaths(_filter(landing.read_source(spark, root, landing.DEATHS), ufs, years))
 
 
-def scan_births(spark: SparkSession, root: str, ufs=None, years=None, skip_corrupt: bool = False) -> DataFrame:
-    return births(_filter(landing.read_source(spark, root, landing.BIRTHS, skip_corrupt), ufs, years))
+def scan_births(spark: SparkSession, root: str, ufs=None, years=None) -> DataFrame:
+    return births(_filter(landing.read_source(spark, root, landing.BIRTHS), ufs, years))
 
 
-def scan_admissions(spark: SparkSession, root: str, ufs=None, years=None, skip_corrupt: bool = False) -> DataFrame:
-    return admissions(_filter(landing.read_source(spark, root, landing.ADMISSIONS, skip_corrupt), ufs, years))
+def scan_admissions(spark: SparkSession, root: str, ufs=None, years=None) -> DataFrame:
+    return admissions(_filter(landing.read_source(spark, root, landing.ADMISSIONS), ufs, years))
 
 
-def beds(raw: DataFrame) -> DataFrame:
-    """Bed rows of one layout as ``(codmun, ano, mes, uf, leitos_sus)``.
+def _scan_facility(spark, root, source, aliases, ufs, years, months) -> DataFrame:
+    partitions = {"uf": ufs, "ano": years, "mes": months}
+    wanted = {name: list(values) for name, values in partitions.items() if values is not None}
+    return _filter(landing.read_aliased(spark, root, source, aliases, wanted), ufs, years, months)
 
-    The bed count is the first of ``QT_SUS``/``QT_EXIST`` present in the
-    layout, read as a number truncated toward zero; bad text counts 0. A
-    null ``QT_SUS`` means 0 public beds, never the existing-bed count.
-    """
-    code = landing.first_present(raw, AREA_CODE_ALIASES)
-    qty = landing.first_present(raw, BED_COUNT_ALIASES)
-    if code is None or qty is None:
-        raise ValueError(f"bed layout lacks an area code or bed count column: {raw.columns}")
-    return raw.select(
-        area_code(F.col(f"`{code}`")).alias("codmun"),
-        F.col("ano").cast("int").alias("ano"),
-        F.col("mes").cast("int").alias("mes"),
-        F.col("uf").cast("string").alias("uf"),
-        F.coalesce(lenient_number(F.col(f"`{qty}`")).cast("long").cast("double"), F.lit(0.0)).alias("leitos_sus"),
-    )
 
-
-def staff(raw: DataFrame) -> DataFrame:
-    """Staff rows of one layout as ``(codmun, ano, mes, uf, prof_id, cbo)``."""
-    code = landing.first_present(raw, AREA_CODE_ALIASES)
-    occ = landing.first_present(raw, OCCUPATION_ALIASES)
-    if code is None or occ is None:
-        raise ValueError(f"staff layout lacks an area code or occupation column: {raw.columns}")
-    prof = landing.first_present(raw, ("PROF_ID",))
-    return raw.select(
-        area_code(F.col(f"`{code}`")).alias("codmun"),
+def _facility_keys() -> list[Column]:
+    return [
+        area_code("__code").alias("codmun"),
         F.col("ano").cast("int").alias("ano"),
         F.col("mes").cast("int").alias("mes"),
         F.col("uf").cast("string").alias("uf"),
-        (F.col(f"`{prof}`") if prof else F.lit(None)).cast("string").alias("prof_id"),
-        F.col(f"`{occ}`").cast("string").alias("cbo"),
-    )
+    ]
 
 
-def _scan_facility(spark, root, source, conform_layout, ufs, years, months, by_layout, skip_corrupt):
-    if not by_layout:
-        return _filter(conform_layout(landing.read_source(spark, root, source, skip_corrupt)), ufs, years, months)
-    frames = []
-    for _, paths in sorted(landing.layout_groups(spark, root, source).items()):
-        raw = spark.read.option("basePath", landing.source_path(root, source)).parquet(*paths)
-        try:
-            frames.append(conform_layout(raw))
-        except ValueError:
-            if not skip_corrupt:
-                raise
-    if not frames:
-        raise ValueError(f"no readable {source} files under {root}")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return _filter(out, ufs, years, months)
-
-
-def scan_beds(spark: SparkSession, root: str, ufs=None, years=None, months=(12,), by_layout: bool = False, skip_corrupt: bool = False) -> DataFrame:
-    """Bed rows of the chosen snapshot months (December by default).
-
-    ``by_layout`` groups files by column layout first, so each file uses the
-    bed-count alias its own layout offers; ``skip_corrupt`` skips unreadable
-    files and layouts lacking a needed column.
+def scan_beds(spark: SparkSession, root: str, ufs=None, years=None, months=(12,)) -> DataFrame:
+    """``(codmun, ano, mes, uf, leitos_sus)`` of the chosen snapshot months (December by default).
+
+    A file's bed count is the first of ``QT_SUS`` and ``QT_EXIST`` that it has,
+    read as a number truncated toward zero; bad text counts 0. A null ``QT_SUS``
+    means 0 public beds, never the existing-bed count.
     """
-    return _scan_facility(spark, root, landing.BEDS, beds, ufs, years, months, by_layout, skip_corrupt)
+    aliases = {"__code": AREA_CODE_ALIASES, "__beds": BED_COUNT_ALIASES}
+    raw = _scan_facility(spark, root, landing.BEDS, aliases, ufs, years, months)
+    count = F.coalesce(lenient_number("__beds").cast("long").cast("double"), F.lit(0.0))
+    return raw.select(*_facility_keys(), count.alias("leitos_sus"))
 
 
-def scan_professionals(spark: SparkSession, root: str, ufs=None, years=None, months=(12,), by_layout: bool = False, skip_corrupt: bool = False) -> DataFrame:
-    """Staff rows of the chosen snapshot months (December by default)."""
-    return _scan_facility(spark, root, landing.STAFF, staff, ufs, years, months, by_layout, skip_corrupt)
+def scan_professionals(spark: SparkSession, root: str, ufs=None, years=None, months=(12,)) -> DataFrame:
+    """``(codmun, ano, mes, uf, prof_id, cbo)`` of the chosen snapshot months (December by default)."""
+    aliases = {"__code": AREA_CODE_ALIASES, "__occupation": OCCUPATION_ALIASES}
+    raw = _scan_facility(spark, root, landing.STAFF, aliases, ufs, years, months)
+    person = F.col("PROF_ID") if "prof_id" in [c.lower() for c in raw.columns] else F.lit(None)
+    return raw.select(
+        *_facility_keys(), person.cast("string").alias("prof_id"), F.col("__occupation").cast("string").alias("cbo")
+    )
 
 
 def is_physician(cbo: str = "cbo"):

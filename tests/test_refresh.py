@@ -6,6 +6,7 @@ import tempfile
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from areahealth.plans import refresh
 from areahealth.sinks import published
@@ -79,3 +80,21 @@ def test_published_snapshot_reads_back(spark, scored, rows):
     profiles = published.profile_rows(spark, paths["profiles"])
     assert profiles.count() == len(latest)
     assert os.path.isdir(paths["series"])
+
+
+def test_absent_sources_and_later_years(spark, sf0001, tmp_path):
+    """Without beds and census the panel still builds; a made-up table for 2023 adds that year."""
+    for name in ("population_estimates", "localities", "birth_records", "death_records", "admission_records", "staff_records"):
+        os.symlink(os.path.join(sf0001, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    options = refresh.RefreshOptions()
+    rows = refresh.build_panel(spark, str(tmp_path), options).select("ano", "leitos_sus", "populacao").collect()
+    assert max(r["ano"] for r in rows) == 2021 and all(r["leitos_sus"] is None for r in rows)
+
+    os.remove(tmp_path / "population_estimates.parquet")
+    assert all(r["populacao"] is None for r in refresh.build_panel(spark, str(tmp_path), options).select("populacao").collect())
+
+    estimates = spark.read.parquet(os.path.join(sf0001, "population_estimates.parquet"))
+    last = estimates.where("ano = 2021")
+    estimates.union(last.withColumn("ano", F.lit(2023).cast(last.schema["ano"].dataType))).write.parquet(str(tmp_path / "population_estimates.parquet"))
+    years = {r["ano"] for r in refresh.build_panel(spark, str(tmp_path), options).select("ano").distinct().collect()}
+    assert years == {2016, 2017, 2018, 2019, 2020, 2021, 2023}

@@ -2,11 +2,13 @@ import json
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 
 from areahealth.operators import explore
+from areahealth.plans import jobs
 from areahealth.sinks import documents, published
-from areahealth.sources import geography, landing, registries
+from areahealth.sources import geography, landing
 
 
 def _landing(spark):
@@ -31,13 +33,41 @@ def test_unreadable_files_are_listed(spark):
     assert len(bad) == 1 and bad[0]["path"].endswith("broken.parquet")
 
 
-def test_layouts_choose_their_own_aliases(spark):
-    root = _landing(spark)
-    groups = landing.layout_groups(spark, root, landing.BEDS)
-    assert len(groups) == 2
-    beds = registries.scan_beds(spark, root, by_layout=True, skip_corrupt=True)
-    total = {r["codmun"]: r["leitos_sus"] for r in beds.groupBy("codmun").sum("leitos_sus").withColumnRenamed("sum(leitos_sus)", "leitos_sus").collect()}
-    assert total == {"420540": 5.0}
+@pytest.mark.parametrize("older_first", [True, False])
+def test_each_file_uses_its_own_column_names(spark, tmp_path, older_first):
+    """The rows are made up for the test; null public beds count 0 where the file has that column."""
+    keys = "ano int, mes int, uf string"
+    beds = [
+        ([(2022, 12, "SC", "420540", "3")], f"{keys}, MUNCODIG string, QT_EXIST string"),
+        ([(2022, 12, "SC", "420540", None, "9"), (2022, 12, "SC", "420540", "2", "9")], f"{keys}, CODUFMUN string, QT_SUS string, QT_EXIST string"),
+    ]
+    staff = [
+        ([(2022, 12, "SC", "420540", "225125")], f"{keys}, MUNCODIG string, CO_CBO string"),
+        ([(2022, 12, "SC", "420540", "225125"), (2022, 12, "SC", "420550", "322205")], f"{keys}, CODUFMUN string, CBO string"),
+    ]
+    for source, layouts in ((landing.BEDS, beds), (landing.STAFF, staff)):
+        for i, (rows, schema) in enumerate(layouts if older_first else layouts[::-1]):
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / f"{source}.parquet" / f"part={i}"))
+    got = {r["codmun"]: (r["leitos_sus"], r["medicos"]) for r in jobs.capacity_snapshot(spark, str(tmp_path)).collect()}
+    assert got == {"420540": (5.0, 2), "420550": (0.0, 0)}
+
+
+def test_ingest_lists_damaged_files_and_keeps_all_others(spark, tmp_path):
+    """The births are made up, and one file's data pages are overwritten on purpose."""
+    folder = tmp_path / "birth_records.parquet"
+    rows = spark.range(4000).selectExpr("sha2(string(id), 256) NUMERODN", "'420540' CODMUNRES", "2022 ano", "'SC' uf", "'2' PARTO")
+    rows.repartition(4).write.parquet(str(folder))
+    files = sorted(folder.glob("*.parquet"))
+    kept = sum(pq.read_metadata(f).num_rows for f in files[1:])
+    content = bytearray(files[0].read_bytes())
+    content[4:20000] = b"\xff" * (20000 - 4)
+    files[0].write_bytes(content)
+    (folder / f".{files[0].name}.crc").unlink()
+    first = jobs.ingest_birth_records(spark, str(tmp_path), str(tmp_path / "out"))
+    second = jobs.ingest_birth_records(spark, str(tmp_path), str(tmp_path / "out"))
+    assert first.count() == second.count() == kept
+    listed = spark.read.parquet(*map(str, (tmp_path / "out").glob("*/unreadable"))).collect()
+    assert {r["path"].rsplit("/", 1)[1] for r in listed} == {files[0].name}
 
 
 def test_localities_and_search(spark):
