@@ -76,24 +76,25 @@ def test_births_and_admissions(spark):
     assert (s["internacoes"], s["dias"], s["valor"]) == (3, 5, 11.75)
 
 
-def test_beds_use_the_layout_alias_not_the_row(spark):
+def test_beds_use_the_layout_alias_not_the_row(spark, tmp_path):
     with_sus = spark.createDataFrame(
         [("420540", 2022, 12, "SC", None, "9"), ("420540", 2022, 12, "SC", "NA", "4"), ("420540", 2022, 12, "SC", "3.7", "4")],
         "CODUFMUN string, ano int, mes int, uf string, QT_SUS string, QT_EXIST string",
     )
     only_exist = spark.createDataFrame([("420540", 2022, 12, "SC", "3")], "CODUFMUN string, ano int, mes int, uf string, QT_EXIST string")
-    rows = registries.beds(with_sus).unionByName(registries.beds(only_exist))
+    for layout in (with_sus, only_exist):
+        layout.write.mode("append").parquet(f"{tmp_path}/bed_records.parquet")
+    rows = registries.scan_beds(spark, str(tmp_path))
     assert events.beds_by_area(rows).collect()[0]["leitos_sus"] == 6.0
 
 
-def test_physicians_rows_and_distinct(spark):
-    staff = registries.staff(
-        spark.createDataFrame(
-            [("420540", 2022, 12, "SC", "p1", "225125"), ("420540", 2022, 12, "SC", "p1", "225125"),
-             ("420540", 2022, 12, "SC", "p2", " 225125"), ("420540", 2022, 12, "SC", "p3", None)],
-            "CODUFMUN string, ano int, mes int, uf string, PROF_ID string, CBO string",
-        )
-    )
+def test_physicians_rows_and_distinct(spark, tmp_path):
+    spark.createDataFrame(
+        [("420540", 2022, 12, "SC", "p1", "225125"), ("420540", 2022, 12, "SC", "p1", "225125"),
+         ("420540", 2022, 12, "SC", "p2", " 225125"), ("420540", 2022, 12, "SC", "p3", None)],
+        "CODUFMUN string, ano int, mes int, uf string, PROF_ID string, CBO string",
+    ).write.parquet(f"{tmp_path}/staff_records.parquet")
+    staff = registries.scan_professionals(spark, str(tmp_path))
     assert events.physicians_by_area(staff).collect()[0]["medicos"] == 2
     assert events.distinct_physicians_by_area(staff).collect()[0]["medicos_distintos"] == 1
 
