@@ -3,7 +3,9 @@
 A landing folder holds one Parquet dataset per source, named
 ``<root>/<source>.parquet`` (a file, or a folder of files, optionally
 partitioned as ``ano=/uf=[/mes=]``). Files are read by Spark's own scan, so
-partition filters, pushed predicates and column pruning all apply.
+partition filters, pushed predicates and column pruning all apply. Population
+tables, localities and boundaries may be there as the office's JSON responses
+instead, in ``<root>/<source>.json``.
 """
 
 from __future__ import annotations
@@ -11,10 +13,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from areahealth.sources import responses
+
 DEATHS = "death_records"
 BIRTHS = "birth_records"
 ADMISSIONS = "admission_records"
@@ -25,6 +30,13 @@ CENSUS = "census_counts"
 LOCALITIES = "localities"
 BOUNDARIES = "boundaries"
 
+JSON_READERS = {
+    POPULATION: responses.office_rows,
+    CENSUS: responses.office_rows,
+    LOCALITIES: responses.localities,
+    BOUNDARIES: responses.boundary_collections,
+}
+
 
 def source_path(root: str, source: str) -> str:
     return f"{root.rstrip('/')}/{source}.parquet"
@@ -36,12 +48,18 @@ def read_source(spark: SparkSession, root: str, source: str, without: Iterable[s
     Files are listed anew on every call, so those that land meanwhile count. The
     columns of all files are merged; a file without a column has nulls there. A
     damaged file stops the read: ``unreadable_files`` names those to leave out.
+    A source without Parquet is read from its JSON responses, if it has that form.
     """
     path = source_path(root, source)
     without = list(without)
     merged = spark.read.option("mergeSchema", "true")
     if not without:
-        return merged.parquet(path)
+        try:
+            return merged.parquet(path)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND" or source not in JSON_READERS:
+                raise
+        return JSON_READERS[source](spark, f"{root.rstrip('/')}/{source}.json")
     schema = merged.option("ignoreCorruptFiles", "true").parquet(path).schema
     return spark.read.schema(schema).parquet(path).where(~F.col("_metadata.file_path").isin(without))
 
