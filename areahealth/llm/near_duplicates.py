@@ -271,7 +271,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     `kept` (true for that one), one row per input row. Two documents are linked if their shingle
     sets share `percent` of their union or more. Words are split at ASCII white space, with A-Z in
     lower case; fewer words than `width` are one shingle. Texts that are null or have no words are
-    linked with nothing. Rows that share an id count as one document. Ids are integers and not null.
+    linked with nothing. Rows that share an id count as one document. Ids are integers; a row without
+    one joins a class only by an equal set, and is kept with a null class if there is none.
     """
     texts = docs.select(F.col(f"`{id_col}`").alias("doc"), F.col(f"`{text_col}`").alias("text"))
     all_docs = materialize(sketches(texts, width), "sketches")
@@ -300,4 +301,5 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         found = components(found.select(F.col("doc").alias("a"), F.col("component").alias("b")).union(more))
     placed = all_nodes.join(found, "doc", "left").select(*same_set, F.coalesce("component", "doc").alias("component_id"))
     out = all_docs.select("doc", *same_set).join(placed, same_set, "left").withColumn("component_id", F.coalesce("component_id", "doc"))
-    return out.select(F.col("doc").alias(id_col), "n_shingles", "component_id", (F.col("component_id") == F.col("doc")).alias("kept"))
+    kept = F.col("component_id").eqNullSafe(F.col("doc"))
+    return out.select(F.col("doc").alias(id_col), "n_shingles", "component_id", kept.alias("kept"))
