@@ -29,8 +29,6 @@ BLOCK_TOKENS = 1 << 19
 PART_KEYS = 1 << 20
 #: Counts above this are taken as they are.
 DISCOUNTED = 5
-#: Pairs seen less often back off, as Katz has it for pairs seen once.
-LEAST_PAIRS = 2
 END = np.uint64(0x5E_ED_0F_7E_87_00_00_01)
 #: Part of a count that every history keeps for what follows it for the first time.
 RESERVED = 0.5
@@ -97,7 +95,7 @@ class Block:
         """Sorted keys of the distinct pairs that can be in the table; for each an example token, and
         for all tokens that have one, the token and the place of its pair."""
         before = self.histories()
-        can = np.flatnonzero((counts[before] >= LEAST_PAIRS) & (counts[self.tokens] >= LEAST_PAIRS))
+        can = np.flatnonzero((counts[before] > 0) & (counts[self.tokens] > 0))
         keys, example, places = np.unique(short(mix(self.words[before[can]] * np.uint64(3) + self.words[self.tokens[can]])), return_index=True, return_inverse=True)
         return keys, can[example], can, places
 
@@ -250,7 +248,7 @@ def score(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col: str
         """What the pairs in the table take of each history: in pairs and in single words."""
         (counts, _), (together, first) = totals
         _, example, _, _ = own.pairs(counts)
-        mine = np.flatnonzero(first & (together >= LEAST_PAIRS))
+        mine = np.flatnonzero(first & (together > 0))
         history, word = own.histories()[example[mine]], own.tokens[example[mine]]
         taken = double.discounted(together[mine]) / (counts[history] + RESERVED)
         sums = [np.bincount(history, x, minlength=len(own.words)) for x in (taken, single.probability(counts[word]))]
@@ -265,7 +263,7 @@ def score(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col: str
         history = own.histories()
         chance = weight[history] * single.probability(counts)[own.tokens]
         _, _, tokens, places = own.pairs(counts)
-        in_table = together[places] >= LEAST_PAIRS
+        in_table = together[places] > 0
         tokens, places = tokens[in_table], places[in_table]
         chance[tokens] = double.discounted(together[places]) / (counts[history[tokens]] + RESERVED)
         base = np.log10((counts + 0.5) / (single.total + 0.5 * (single.distinct + 1)))[own.tokens]
