@@ -2,7 +2,7 @@ r"""Find credentials in texts and tell live-looking ones from widely copied exam
 
 Each kind of credential is one pattern. Every candidate's value is hashed, and the hashes are
 counted over the whole corpus by distinct repositories and owners: an example key from a manual
-turns up with many owners, a leaked one with its owner alone.
+turns up with many owners or in many repositories, a leaked one in a few of its owner alone.
 
 Everything runs as built-in column functions. Spans count code points, end exclusive. Null text
 has no credentials; repeated rows give repeated rows; an owner or repository that is null counts
@@ -90,17 +90,19 @@ def ownership(found: DataFrame, repository: str, owner: str) -> DataFrame:
     )
 
 
-def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source", max_owners: int = 3, kinds: tuple[Kind, ...] = BASE_KINDS + MORE_KINDS) -> DataFrame:
+def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source", max_owners: int = 3, max_repositories: int = 10, kinds: tuple[Kind, ...] = BASE_KINDS + MORE_KINDS) -> DataFrame:
     """The credentials of every document.
 
-    Returns one row per input row: the id, `found` (structs of start, kind_order, kind, end and
-    live; by start, then kind), empty for a clean text. A credential is live if at most
-    `max_owners` owners hold its value.
+    Returns one row per input row: the id, `found` (structs of start, kind_order, kind, end, live,
+    n_repositories and n_owners; by start, then kind), empty for a clean text. The counts say how
+    many repositories and owners hold the credential's value; each document is a repository here. A
+    credential is live if at most `max_owners` owners and `max_repositories` repositories hold it.
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.xxhash64(f"`{text_col}`").alias("text_hash"), F.col(f"`{owner_col}`").alias("owner"), F.col(f"`{text_col}`").alias("text"))
     found = candidates(rows, ["id", "text_hash", "owner"], [], kinds)
+    live = (F.col("n_owners") <= max_owners) & (F.col("n_repositories") <= max_repositories)
     live = found.join(ownership(found, "id", "owner"), "value_hash").select(
-        "id", "text_hash", "owner", F.struct("start", "kind_order", "kind", "end", (F.col("n_owners") <= max_owners).alias("live")).alias("span"))
+        "id", "text_hash", "owner", F.struct("start", "kind_order", "kind", "end", live.alias("live"), "n_repositories", "n_owners").alias("span"))
     spans = live.groupBy("id", "text_hash", "owner").agg(F.array_sort(F.collect_list("span")).alias("found"))
     a, b = rows.select("id", "text_hash", "owner").alias("a"), spans.alias("b")
     same = F.col("a.id").eqNullSafe(F.col("b.id")) & (F.col("a.text_hash") == F.col("b.text_hash")) & F.col("a.owner").eqNullSafe(F.col("b.owner"))
