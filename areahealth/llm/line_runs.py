@@ -1,9 +1,8 @@
 """Remove runs of lines that repeat an earlier run, within a document or across the corpus.
 
-A document is a sequence of line ids, and a run of lines starts a suffix of that sequence. Names
-for runs of 1, 2, 4, ... lines come from prefix doubling: a run's name is made of the names of its
-two halves. Suffixes whose first `min_words` words of whole lines agree get one name and so meet
-in one interval of common prefix. In each interval the first copy stays and later ones go.
+A document is a sequence of lines, each named by a hash. A run of lines gets a hash made of those of
+its parts, so equal runs have equal names wherever they are, and grouping by name finds all copies.
+Of each group the first copy stays and later ones go.
 
 A repeated run of any length is covered by the shortest long-enough runs that begin at each of its
 lines and those that end there, so looking at these finds every maximal repeated run in one
