@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areahealth.llm import benchmark_overlap, byte_pairs, katz, line_runs, near_duplicates, quality_rules, secret_scan, token_counts, toxicity
+from areahealth.llm import benchmark_overlap, byte_pairs, katz, line_runs, near_duplicates, phrases, quality_rules, repeated_bytes, secret_scan, token_counts, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -97,3 +97,15 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score of every document under a model of four fifths of them, chosen by a hash of the id."""
     docs = table(spark, folder, "documents").select("doc_id", "text", (F.crc32(F.col("doc_id").cast("string")) % 5 == 1).alias("held_out"))
     return katz.score(docs, "held_out")
+
+
+def repeated_stretches(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document an earlier one has too, and a digest of the rest."""
+    rows = repeated_bytes.find_repeats(table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["stop"] - s["start"])
+    return rows.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("remaining", 256).alias("kept_sha256"))
+
+
+def best_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two and three words that hold together best, by language."""
+    return phrases.mine_phrases(table(spark, folder, "documents"))
