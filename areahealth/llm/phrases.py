@@ -11,15 +11,15 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from areahealth.llm.blocks import corpus_totals, each_block, numbers, write_blocks
-from areahealth.llm.words import _power_tables, byte_class, chunks, find_words, gather, mix
+from areahealth.llm.blocks import BLOCK_BYTES, corpus_totals, each_block, numbers, write_blocks
+from areahealth.llm.words import _power_tables, byte_class, chunks, eights, find_words, gather, mix
 from areahealth.session import materialize
 
 #: Marks that no phrase crosses.
@@ -37,6 +37,7 @@ class Runs:
 
     def __init__(self, rows: pa.RecordBatch):
         self.words = find_words(rows.column("text"), IN_WORDS)
+        self.eights = eights(LOWER[self.words.data])
         owner = self.words.owner()
         breaks = np.concatenate([[0], np.cumsum(IS_BREAK[self.words.data])])[self.words.start]
         langs = rows.column("lang").dictionary_encode()
@@ -66,21 +67,58 @@ class Runs:
             start = start[known[start] & known[start + 1]]
         return start, self.prints(start, size)
 
+    def tally(self, start: np.ndarray, keys: np.ndarray, size: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        """Distinct runs as text with their numbers. Runs with one fingerprint are compared word by word,
+        and those that differ from its first are counted by themselves."""
+        while len(start):
+            _, example, places = np.unique(keys, return_index=True, return_inverse=True)
+            same = np.ones(len(start), dtype=bool)
+            for k in range(size):
+                same &= self.equal_words(start + k, (start[example] + k)[places])
+            yield self.text(start[example], size), np.bincount(places[same], minlength=len(example))
+            start, keys = start[~same], keys[~same]
+
+    def equal_words(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Whether two words have the same bytes, eight at a time."""
+        start, size = self.words.start, self.words.end - self.words.start
+        same = size[one] == size[other]
+        left = np.flatnonzero(same & (one != other))
+        depth = 0
+        while len(left):
+            a, b = (self.eights[start[x[left]] + depth] for x in (one, other))
+            beyond = np.maximum(depth + 8 - size[one[left]], 0).astype(np.uint64) * np.uint64(8)
+            differs = (a >> beyond) != (b >> beyond)
+            same[left[differs]] = False
+            depth += 8
+            left = left[~differs & (size[one[left]] > depth)]
+        return same
+
     def text(self, start: np.ndarray, size: int) -> pa.Array:
         """The runs as text, in lower case and with single spaces."""
+        ends, joined = self.joined
+        width = ends[start + size] - 1 - ends[start]
+        offsets = np.concatenate([[0], np.cumsum(width)]).astype(np.int64)
+        return pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(offsets), pa.py_buffer(joined[gather(ends[start], width)]))
+
+    @cached_property
+    def joined(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word begins in the text of all words with one space after each, and that text."""
         length = self.words.end - self.words.start + 1
         ends = np.concatenate([[0], np.cumsum(length)])
         joined = LOWER[np.append(self.words.data, np.uint8(0))[gather(self.words.start, length)]]
         joined[ends[1:] - 1] = 0x20
-        width = ends[start + size] - 1 - ends[start]
-        offsets = np.concatenate([[0], np.cumsum(width)]).astype(np.int64)
-        return pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(offsets), pa.py_buffer(joined[gather(ends[start], width)]))
+        return ends, joined
 
 
 def contains(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    if not len(known):
-        return np.zeros(len(keys), dtype=bool)
-    return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
+    """Which keys are in the sorted array `known`; most others fail at their first bits."""
+    begins = np.zeros(1 << 20, dtype=bool)
+    begins[known >> np.uint64(44)] = True
+    out = begins[keys >> np.uint64(44)]
+    maybe = np.flatnonzero(out)
+    if len(maybe):
+        out[maybe] = known[np.minimum(np.searchsorted(known, keys[maybe]), len(known) - 1)] == keys[maybe]
+    return out
 
 
 def frequent_runs(docs: DataFrame, lang_col: str, text_col: str, most_words: int, least: int) -> DataFrame:
@@ -95,21 +133,24 @@ def frequent_runs(docs: DataFrame, lang_col: str, text_col: str, most_words: int
 
     def ask(cells: dict, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         frequent = known(cells)
-        keys, counts = np.unique(np.concatenate([Runs(part).possible(frequent)[1] for part in chunks(rows)]), return_counts=True)
+        keys, counts = np.unique(np.concatenate([Runs(part).possible(frequent)[1] for part in chunks(rows, size=BLOCK_BYTES)]), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), cells["block"].as_py())), pa.array(keys.view(np.int64)), pa.array(counts)], ["block", "key", "n"])
 
     def write(cells: dict, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         frequent = known(cells)
-        for part in chunks(rows):
+        for part in chunks(rows, size=BLOCK_BYTES):
             runs = Runs(part)
             for lang, name in enumerate(runs.langs):
                 yield counted(name, 0, pa.array([""]), pa.array([int((runs.lang == lang).sum())]))
             for size in range(1, most_words + 1):
                 start, keys = runs.possible(frequent[: size - 1])
-                start = start[contains(frequent[size - 1], keys)]
+                known_here = contains(frequent[size - 1], keys)
+                start = start[known_here]
+                keys = keys[known_here]
                 for lang, name in enumerate(runs.langs):
-                    found = pc.value_counts(runs.text(start[runs.lang[start] == lang], size))
-                    yield counted(name, size, found.field("values").cast(pa.string()), found.field("counts"))
+                    own = runs.lang[start] == lang
+                    for found, counts in runs.tally(start[own], keys[own], size):
+                        yield counted(name, size, found.cast(pa.string()), pa.array(counts))
 
     told = blocks
     for size in range(1, most_words + 1):

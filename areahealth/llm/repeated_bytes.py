@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areahealth.llm.blocks import corpus_totals, each_block, numbers, write_blocks
-from areahealth.llm.words import _hashes, chunks, gather, mix, text_buffer
+from areahealth.llm.words import _hashes, chunks, eights, gather, mix, text_buffer
 from areahealth.session import materialize
 
 #: Least bytes in a repeated string.
@@ -35,18 +35,12 @@ LEAD = 16
 #: Leading bytes that more documents share are dealt string by string.
 HOT_DOCUMENTS = 10_000
 #: Suffixes that are sorted together, about, and splitters at most.
-BUCKET_ROWS = 1 << 17
+BUCKET_ROWS = 1 << 15
 MOST_SPLITTERS = 1 << 12
 #: Stands for a null id: greater than all others.
 NO_ID = np.iinfo(np.int64).max
 
 
-def eights(data: np.ndarray) -> np.ndarray:
-    """The eight bytes from each position on as one number that sorts like them; zeros follow the end."""
-    padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])
-    return np.ndarray((len(data),), dtype=">u8", buffer=padded, strides=(1,)).astype(np.uint64)
-
-
 class Suffixes:
     """The anchors of a run of texts.
 
@@ -127,21 +121,29 @@ def sort_bucket(length: int, table: pa.Table) -> pa.Table:
 
     Gives for each block and name the ranges of strings that an earlier document has.
     """
-    data, offsets = text_buffer(table.column("around"))
+    names, one, row_name = np.unique(table.column("name").to_numpy(), return_index=True, return_inverse=True)
+    first = np.full(len(names), NO_ID)
+    np.minimum.at(first, row_name, table.column("first").to_numpy())
+    # blocks that have the same text around an anchor share its strings, so each text is sorted once
+    data, offsets = text_buffer(table.column("around").take(pa.array(one)))
     count = np.diff(offsets) - length + 1
-    starts, row = gather(offsets[:-1], count), np.repeat(np.arange(len(count)), count)
+    starts, text = gather(offsets[:-1], count), np.repeat(np.arange(len(count)), count)
     group = sort_strings(data, starts, length)
-    first, last = table.column("first").to_numpy(), table.column("last").to_numpy()
     least = np.full(len(starts), NO_ID)
-    np.minimum.at(least, group, first[row])
+    np.minimum.at(least, group, first[text])
     least = least[group]
-    copied = least < last[row]
-    new = np.concatenate([[True], (np.diff(row) != 0) | (np.diff(least) != 0) | (np.diff(copied) != 0)])[: len(row)]
-    at = np.flatnonzero(new)
-    until = np.append(at[1:], len(row))
-    at, until = at[copied[at]], until[copied[at]]
-    place = starts[at] - offsets[row[at]]
-    return table.select(["block", "name"]).take(pa.array(row[at])).append_column("start", pa.array(place, pa.int32())).append_column("stop", pa.array(place + until - at, pa.int32())).append_column("least", pa.array(least[at]))
+    # runs of neighbouring strings with the same least document, and then the blocks that have them
+    at = np.flatnonzero(np.concatenate([[True], (np.diff(text) != 0) | (np.diff(least) != 0)])[: len(text)])
+    until, least, text = np.append(at[1:], len(starts)), least[at], text[at]
+    place = starts[at] - offsets[text]
+    low, high = np.searchsorted(text, row_name), np.searchsorted(text, row_name, side="right")
+    row, run = np.repeat(np.arange(len(row_name)), high - low), gather(low, high - low)
+    copied = least[run] < table.column("last").to_numpy()[row]
+    row, run = row[copied], run[copied]
+    found = table.select(["block", "name"]).take(pa.array(row))
+    for name, values in (("start", pa.array(place[run], pa.int32())), ("stop", pa.array((place + until - at)[run], pa.int32())), ("least", pa.array(least[run]))):
+        found = found.append_column(name, values)
+    return found
 
 
 def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, hot_documents: int = HOT_DOCUMENTS) -> DataFrame:
