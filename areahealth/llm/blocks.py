@@ -22,11 +22,7 @@ BLOCK_BYTES = 1 << 22
 
 
 def write_blocks(docs: DataFrame, name: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Write rows that have a column `text` as blocks: `block`, and an array for each column.
-
-    The files are bucketed by block, so that answers can be joined to blocks without moving texts.
-    """
-    spark = docs.sparkSession
+    """Write rows that have a column `text` as blocks: `block`, and an array for each column."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
@@ -48,13 +44,21 @@ def write_blocks(docs: DataFrame, name: str, block_bytes: int = BLOCK_BYTES) ->
             yield block()
 
     schema = ", ".join(["block long", *(f"`{f.name}` array<{f.dataType.simpleString()}>" for f in docs.schema)])
+    return keep_by_block(docs.mapInArrow(run, schema), name)
+
+
+def keep_by_block(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows that have a column `block` to the shared folder and read them back.
+
+    The files are bucketed by block, so that joins on it move neither texts nor answers.
+    """
+    spark = rows.sparkSession
     table, buckets = f"{name}_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.mapInArrow(run, schema)
     rows.write.option("path", scratch_path(spark, name)).option("compression", "zstd").bucketBy(buckets, "block").saveAsTable(table)
-    blocks = spark.table(table)
+    kept = spark.table(table)
     # the files stay in the shared folder; only their name in the session's catalogue goes
     spark.sql(f"DROP TABLE {table}")
-    return blocks
+    return kept
 
 
 def each_block(blocks: DataFrame, work: Callable[[dict, pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str, documents: tuple[str, ...]) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from areahealth.llm.blocks import BLOCK_BYTES, corpus_totals, each_block, numbers, write_blocks
+from areahealth.llm.blocks import BLOCK_BYTES, corpus_totals, each_block, keep_by_block, numbers, write_blocks
 from areahealth.llm.words import _power_tables, byte_class, chunks, eights, find_words, gather, mix
 from areahealth.session import materialize
 
@@ -127,7 +127,7 @@ def frequent_runs(docs: DataFrame, lang_col: str, text_col: str, most_words: int
     Returns `lang`, `size`, `phrase` and `count`; the row of size 0 counts all words of a language.
     """
     rows = docs.select(F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit("und")).alias("lang"), F.col(f"`{text_col}`").alias("text"))
-    blocks = write_blocks(rows, "phrase_blocks")
+    blocks = write_blocks(rows, "phrase_blocks", 2 * BLOCK_BYTES)
     documents = ("lang", "text")
     known = lambda cells: [np.sort(numbers(cells[f"runs_{k}"]).view(np.uint64)) for k in range(1, most_words + 1) if f"runs_{k}" in cells]
 
@@ -137,26 +137,26 @@ def frequent_runs(docs: DataFrame, lang_col: str, text_col: str, most_words: int
         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), cells["block"].as_py())), pa.array(keys.view(np.int64)), pa.array(counts)], ["block", "key", "n"])
 
     def write(cells: dict, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        frequent = known(cells)
+        frequent, found = known(cells), []
         for part in chunks(rows, size=BLOCK_BYTES):
             runs = Runs(part)
             for lang, name in enumerate(runs.langs):
-                yield counted(name, 0, pa.array([""]), pa.array([int((runs.lang == lang).sum())]))
+                found.append(counted(name, 0, pa.array([""]), pa.array([int((runs.lang == lang).sum())])))
             for size in range(1, most_words + 1):
                 start, keys = runs.possible(frequent[: size - 1])
                 known_here = contains(frequent[size - 1], keys)
-                start = start[known_here]
-                keys = keys[known_here]
+                start, keys = start[known_here], keys[known_here]
                 for lang, name in enumerate(runs.langs):
                     own = runs.lang[start] == lang
-                    for found, counts in runs.tally(start[own], keys[own], size):
-                        yield counted(name, size, found.cast(pa.string()), pa.array(counts))
+                    found += [counted(name, size, text.cast(pa.string()), pa.array(n)) for text, n in runs.tally(start[own], keys[own], size)]
+        sums = pa.Table.from_batches(found).group_by(["lang", "size", "phrase"]).aggregate([("n", "sum")])
+        yield from sums.rename_columns({"n_sum": "n"}).select(["lang", "size", "phrase", "n"]).to_batches()
 
     told = blocks
     for size in range(1, most_words + 1):
         asked = corpus_totals(each_block(told, ask, "block long, key long, n long", documents), "n")
         answer = asked.filter(F.col("all_n") >= least).groupBy("block").agg(F.collect_list("key").alias(f"runs_{size}"))
-        told = told.join(materialize(answer, f"frequent-runs-{size}"), "block", "left")
+        told = told.join(keep_by_block(answer, f"frequent_runs_{size}"), "block", "left")
     found = each_block(told, write, "lang string, size int, phrase string, n long", documents)
     counts = found.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("count"))
     return materialize(counts.filter((F.col("count") >= least) | (F.col("size") == 0)), "frequent-phrases")

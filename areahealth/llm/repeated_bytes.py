@@ -1,8 +1,9 @@
 """Remove every stretch of 50 bytes or more that an earlier document has too.
 
 Suffixes of the texts are sorted, and equal neighbours are copies. Sorting all of them would move
-each text fifty times, so three things keep the sort small:
+each text fifty times, so four things keep the sort small:
 
+- Of texts that are equal as a whole, only the earliest is looked into.
 - Suffixes begin at anchors. Of all runs of `LEAD` bytes inside a 50-byte string, the one with the
   least hash is its anchor; equal strings have it at the same place. A text has one in about 18 bytes.
 - Only suffixes whose leading bytes occur in two documents are sorted further. Each block of documents
@@ -21,12 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from areahealth.llm.blocks import corpus_totals, each_block, numbers, write_blocks
+from areahealth.llm.blocks import corpus_totals, each_block, keep_by_block, numbers, write_blocks
 from areahealth.llm.words import _hashes, chunks, eights, gather, mix, text_buffer
-from areahealth.session import materialize
 
 #: Least bytes in a repeated string.
 LENGTH = 50
@@ -112,10 +113,6 @@ def sort_strings(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarra
     return group
 
 
-def ids_of(part: pa.RecordBatch) -> np.ndarray:
-    return part.column("doc").fill_null(NO_ID).to_numpy()
-
-
 def sort_bucket(length: int, table: pa.Table) -> pa.Table:
     """Find for each string in a bucket of suffixes the least document that has it.
 
@@ -157,14 +154,29 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     if length < LEAD + 8:
         raise ValueError(f"length must be {LEAD + 8} at least")
-    blocks = write_blocks(docs.select(F.col(f"`{id_col}`").cast("long").alias("doc"), F.col(f"`{text_col}`").alias("text")), "suffix_blocks")
-    documents = ("doc", "text")
+    doc, text = F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(NO_ID)), F.col(f"`{text_col}`")
+    blocks = write_blocks(docs.select(doc.alias("doc"), F.unhex(F.sha2(text, 256)).alias("digest"), text.alias("text")), "suffix_blocks")
+    documents = ("doc", "digest", "text")
+
+    digests = blocks.select("block", F.explode(F.arrays_zip("doc", "digest")).alias("of")).groupBy("block", "of.digest").agg(F.min("of.doc").alias("first"), F.max("of.doc").alias("last"))
+    digests = digests.withColumn("least", F.min("first").over(Window.partitionBy("digest"))).filter("least < last")
+    whole = keep_by_block(digests.groupBy("block").agg(F.collect_list(F.struct("digest", "least")).alias("whole")), "whole_copies")
+    blocks = blocks.join(whole, "block", "left")
+
+    def texts(cells: dict, part: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+        """The texts without those that an earlier document has as a whole, and which those are."""
+        if not cells["whole"].is_valid:
+            return part.column("text"), np.zeros(part.num_rows, dtype=bool)
+        known = cells["whole"].values
+        least = known.field("least").take(pc.index_in(part.column("digest"), known.field("digest"))).fill_null(NO_ID)
+        copied = least.to_numpy(zero_copy_only=False) < part.column("doc").to_numpy()
+        return pc.if_else(pa.array(copied), None, part.column("text")), copied
 
     def ask(cells: dict, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         pairs = []
         for part in chunks(rows):
-            found = Suffixes(part.column("text"), length)
-            pairs.append(np.stack([found.key, ids_of(part)[found.doc].view(np.uint64)]))
+            found = Suffixes(texts(cells, part)[0], length)
+            pairs.append(np.stack([found.key, part.column("doc").to_numpy()[found.doc].view(np.uint64)]))
         keys, docs = np.concatenate(pairs, axis=1)
         order = np.lexsort((docs, keys))
         keys, docs = keys[order], docs[order]
@@ -176,12 +188,12 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     asked = corpus_totals(each_block(blocks, ask, "block long, key long, documents int", documents), "documents").filter("all_documents > 1")
     answer = F.collect_list(F.struct("key", (F.col("all_documents") > hot_documents).alias("hot")))
-    shared = materialize(asked.groupBy("block").agg(answer.alias("shared")), "shared-suffixes")
+    shared = keep_by_block(asked.groupBy("block").agg(answer.alias("shared")), "shared_suffixes")
     told = blocks.join(shared, "block")
 
     def shared_suffixes(cells: dict, part: pa.RecordBatch) -> tuple[Suffixes, np.ndarray]:
         """The suffixes of a part that other documents may have, and which stand for one string."""
-        found = Suffixes(part.column("text"), length)
+        found = Suffixes(texts(cells, part)[0], length)
         keys, hot = cells["keys"], cells["hot"]
         at = np.minimum(np.searchsorted(keys, found.key), max(len(keys) - 1, 0))
         known = keys[at] == found.key if len(keys) else np.zeros(len(found.key), dtype=bool)
@@ -210,7 +222,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         cells, tables = answers(cells), []
         for part in chunks(rows):
             found, single = shared_suffixes(cells, part)
-            names, docs = found.names(), ids_of(part)[found.doc]
+            names, docs = found.names(), part.column("doc").to_numpy()[found.doc]
             # equal leading bytes have one bucket; strings that are dealt by themselves go by all bytes
             bucket = np.searchsorted(splitters, signed(found.lead), side="right") * finer + (found.key % np.uint64(finer)).astype(np.int64)
             bucket[single] = (names[single] % np.uint64(n_buckets)).astype(np.int64) + n_buckets * 2
@@ -233,7 +245,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     sent = each_block(told, send, "block long, bucket long, name long, around binary, first long, last long", documents)
     copies = sent.groupBy("bucket").applyInArrow(lambda table: sort_bucket(length, table), "block long, name long, start int, stop int, least long")
-    copied = materialize(copies.groupBy("block").agg(F.collect_list(F.struct("name", "start", "stop", "least")).alias("copies")), "copied-strings")
+    copied = keep_by_block(copies.groupBy("block").agg(F.collect_list(F.struct("name", "start", "stop", "least")).alias("copies")), "copied_strings")
 
     def remove(cells: dict, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         cells = answers(cells)
@@ -246,15 +258,20 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             own = found.names()
             low, high = np.searchsorted(names, own), np.searchsorted(names, own, side="right")
             row, place = np.repeat(np.arange(len(own)), high - low), gather(low, high - low)
-            earlier = least[place] < ids_of(part)[found.doc[row]]
+            earlier = least[place] < part.column("doc").to_numpy()[found.doc[row]]
             row, place = row[earlier], place[earlier]
             change = np.zeros(len(found.data) + 1, dtype=np.int32)
             np.add.at(change, found.low[row] + start[place], 1)
             np.add.at(change, found.low[row] + stop[place] + length - 1, -1)
-            yield without(part.column("doc"), found.data, found.offsets, np.cumsum(change[:-1]) > 0)
+            data, offsets = text_buffer(part.column("text"))
+            size, copied = np.diff(offsets), texts(cells, part)[1]
+            gone = np.repeat(copied & (size >= length), size)
+            gone[~np.repeat(copied, size)] = np.cumsum(change[:-1]) > 0
+            yield without(part.column("doc"), data, offsets, gone)
 
     full = blocks.join(shared, "block", "left").join(copied, "block", "left")
-    return each_block(full, remove, "doc long, n_bytes long, spans array<struct<start: long, stop: long>>, remaining binary", documents).withColumnRenamed("doc", id_col)
+    rows = each_block(full, remove, "doc long, n_bytes long, spans array<struct<start: long, stop: long>>, remaining binary", documents)
+    return rows.select(F.nullif("doc", F.lit(NO_ID)).alias(id_col), "n_bytes", "spans", "remaining")
 
 
 def signed(lead: np.ndarray) -> np.ndarray:
