@@ -50,10 +50,11 @@ def write_blocks(docs: DataFrame, name: str, block_bytes: int = BLOCK_BYTES) ->
 def keep_by_block(rows: DataFrame, name: str) -> DataFrame:
     """Write rows that have a column `block` to the shared folder and read them back.
 
-    The files are bucketed by block, so that joins on it move neither texts nor answers.
+    The files are bucketed by block, so that joins on it move neither texts nor answers. As a row
+    holds megabytes, there are more buckets than a session's usual partitions.
     """
     spark = rows.sparkSession
-    table, buckets = f"{name}_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table, buckets = f"{name}_{uuid.uuid4().hex}", 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows.write.option("path", scratch_path(spark, name)).option("compression", "zstd").bucketBy(buckets, "block").saveAsTable(table)
     kept = spark.table(table)
     # the files stay in the shared folder; only their name in the session's catalogue goes

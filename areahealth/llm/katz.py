@@ -6,8 +6,8 @@ off to the single word, with a weight that makes each history's probabilities su
 The corpus is cut into blocks of documents, each with its own sorted list of distinct words. All
 corpus-wide numbers come from one kind of exchange: every block sends its keys with their values
 to partitions by key range, which add them up and send the totals back. Keys and values travel as
-packed arrays, once per block and not once per token. The blocks are a bucketed table, so that
-only the totals move when both are joined.
+packed arrays, once per block and not once per token. Blocks and totals are bucketed by block, so
+that joining them moves neither.
 """
 
 from __future__ import annotations
@@ -18,11 +18,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areahealth.llm.words import chunks, find_words, gather, mix
-from areahealth.session import materialize, scratch_path
+from areahealth.llm.blocks import keep_by_block
+from areahealth.llm.words import chunks, find_words, mix
+from areahealth.session import materialize
 
 #: Tokens in a block, and keys in one partition of an exchange, about.
 BLOCK_TOKENS = 1 << 19
@@ -32,6 +33,8 @@ DISCOUNTED = 5
 END = np.uint64(0x5E_ED_0F_7E_87_00_00_01)
 #: Part of a count that every history keeps for what follows it for the first time.
 RESERVED = 0.5
+#: What is left of a probability is more than this, but for rounding.
+ROUNDING = 1e-15
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -164,7 +167,7 @@ def exchange(blocks: DataFrame, request: Callable[[Block, list[np.ndarray]], tup
         keys = np.concatenate([unpack(bytes(2 * len(v)) + k, "<u8") for k, v in zip(table.column("keys").to_pylist(), values, strict=True)])
         _, example, places = np.unique(keys, return_index=True, return_inverse=True)
         both = np.concatenate(values)
-        if kind == "<c8":
+        if kind == "<c16":
             sums = (np.bincount(places, both.real) + 1j * np.bincount(places, both.imag)).astype(kind)
             summary = b""
         else:
@@ -182,6 +185,12 @@ def exchange(blocks: DataFrame, request: Callable[[Block, list[np.ndarray]], tup
     return materialize(sent.groupBy("part").applyInArrow(combine, "block long, part int, totals binary, first binary"), name)
 
 
+def by_block(totals: DataFrame, name: str) -> DataFrame:
+    """The totals of each block in one row, as column `name`."""
+    own = totals.filter("block is not null").groupBy("block")
+    return keep_by_block(own.agg(F.array_sort(F.collect_list(F.struct("part", "totals", "first"))).alias(name)), name)
+
+
 def each_block(blocks: DataFrame, work: Callable[[int, Block, list], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """Apply a function to each block and the totals that have been joined to it."""
     replies = sorted(c for c in blocks.columns if c.startswith("totals_"))
@@ -202,11 +211,6 @@ def each_block(blocks: DataFrame, work: Callable[[int, Block, list], Iterator[pa
     return blocks.mapInArrow(run, schema)
 
 
-def with_totals(blocks: DataFrame, totals: DataFrame, name: str) -> DataFrame:
-    own = totals.filter("block is not null").groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "totals", "first"))).alias(name))
-    return blocks.join(own, "block", "left")
-
-
 def discounts(totals: DataFrame) -> Discounts:
     """Sum up the few numbers that each partition of an exchange leaves."""
     numbers = sum((np.frombuffer(r.totals, dtype=np.int64) for r in totals.filter("block is null").select("totals").toLocalIterator()), np.zeros(DISCOUNTED + 3, dtype=np.int64))
@@ -221,27 +225,25 @@ def score(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col: str
     single words with half a count added) and `score` (under the backoff model). One row per input
     row; null text is empty; a null `held_out` counts as false.
     """
-    spark: SparkSession = docs.sparkSession
     rows = docs.select(F.col(f"`{id_col}`").alias("doc"), F.coalesce(F.col(f"`{held_out}`"), F.lit(False)).alias("held_out"), F.col(f"`{text_col}`").alias("text"))
-    table, buckets = f"blocks_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cut_blocks(rows).write.option("path", scratch_path(spark, "blocks")).bucketBy(buckets, "block").saveAsTable(table)
-    blocks = spark.table(table)
+    blocks = keep_by_block(cut_blocks(rows), "word_blocks")
     size = blocks.agg(F.sum(F.octet_length("words") / 8), F.sum(F.octet_length("tokens") / 4)).first()
     word_bits, pair_bits = (max(4, int((n or 0) / PART_KEYS).bit_length()) for n in size)
     numbers = blocks.drop("docs")
 
     def count_words(own: Block, _: list) -> tuple[np.ndarray, np.ndarray]:
-        return short(own.words), np.bincount(own.tokens[own.in_training()], minlength=len(own.words)).astype(np.uint32)
+        return short(own.words), np.bincount(own.tokens[own.in_training()], minlength=len(own.words)).astype(np.uint64)
 
-    words = exchange(numbers, count_words, "<u4", word_bits, "word-counts")
+    words = exchange(numbers, count_words, "<u8", word_bits, "word-counts")
     single = discounts(words)
 
     def count_pairs(own: Block, totals: list) -> tuple[np.ndarray, np.ndarray]:
         keys, _, tokens, places = own.pairs(totals[0][0])
-        return keys, np.bincount(places[own.in_training()[tokens]], minlength=len(keys)).astype(np.uint32)
+        return keys, np.bincount(places[own.in_training()[tokens]], minlength=len(keys)).astype(np.uint64)
 
-    numbers = with_totals(numbers, words, "totals_1_u4")
-    pairs = exchange(numbers, count_pairs, "<u4", pair_bits, "pair-counts")
+    word_totals = by_block(words, "totals_1_u8")
+    numbers = numbers.join(word_totals, "block", "left")
+    pairs = exchange(numbers, count_pairs, "<u8", pair_bits, "pair-counts")
     double = discounts(pairs)
 
     def mass(own: Block, totals: list) -> tuple[np.ndarray, np.ndarray]:
@@ -252,14 +254,15 @@ def score(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col: str
         history, word = own.histories()[example[mine]], own.tokens[example[mine]]
         taken = double.discounted(together[mine]) / (counts[history] + RESERVED)
         sums = [np.bincount(history, x, minlength=len(own.words)) for x in (taken, single.probability(counts[word]))]
-        return short(own.words), (sums[0] + 1j * sums[1]).astype(np.complex64)
+        return short(own.words), (sums[0] + 1j * sums[1])
 
-    numbers = with_totals(numbers, pairs, "totals_2_u4")
-    backoff = exchange(numbers, mass, "<c8", word_bits, "backoff")
+    pair_totals = by_block(pairs, "totals_2_u8")
+    numbers = numbers.join(pair_totals, "block", "left")
+    backoff = exchange(numbers, mass, "<c16", word_bits, "backoff")
 
     def evaluate(_: int, own: Block, totals: list) -> Iterator[pa.RecordBatch]:
         (counts, _), (together, _), (taken, _), ids = totals
-        weight = np.maximum(1 - taken.real, 1e-7) / np.maximum(1 - taken.imag, 1e-7)
+        weight = np.maximum(1 - taken.real, ROUNDING) / np.maximum(1 - taken.imag, ROUNDING)
         history = own.histories()
         chance = weight[history] * single.probability(counts)[own.tokens]
         _, _, tokens, places = own.pairs(counts)
@@ -273,6 +276,8 @@ def score(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col: str
             [ids, pa.array(own.held_out), pa.array(own.lengths), pa.array(known), pa.array(np.full(len(starts), int(single.total))), pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(np.log10(chance), starts))],
             ["doc", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    full = with_totals(with_totals(with_totals(blocks, words, "totals_1_u4"), pairs, "totals_2_u4"), backoff, "totals_3_c8")
+    full = blocks
+    for totals in (word_totals, pair_totals, by_block(backoff, "totals_3_c16")):
+        full = full.join(totals, "block", "left")
     kind = rows.schema["doc"].dataType.simpleString()
     return each_block(full, evaluate, f"doc {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double").withColumnRenamed("doc", id_col)
