@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areahealth.llm.words import byte_class, chunks, find_words, mix
@@ -73,7 +73,8 @@ def passages(texts: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
 
 
 def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
-    """For each (doc, text_hash) with later copies: `runs`, the first and last lines to remove."""
+    """For each (doc, text_hash) with later copies: `runs`, their first and last lines, and `originals`,
+    those of first copies that a later one overlaps."""
     doc = docs.schema["doc"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,26 +87,33 @@ def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
                     ["name", "doc", "text_hash", "first", "last"])
 
     found = docs.select("doc", "text_hash", "text").mapInArrow(run, f"name long, doc {doc}, text_hash long, first int, last int")
-    place = F.struct("doc", "text_hash", "first")
+    place = F.struct("doc", "text_hash", "first", "last")
     intervals = found.groupBy("name").agg(F.min(place).alias("original"), F.max(place).alias("latest")).filter("original != latest")
     later = found.join(intervals.select("name", "original"), "name").filter(place != F.col("original"))
-    return later.groupBy("doc", "text_hash").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    # a copy that begins inside its original shares lines with it, and those stay
+    inside = F.col("doc").eqNullSafe(F.col("original.doc")) & (F.col("text_hash") == F.col("original.text_hash")) & (F.col("first") <= F.col("original.last"))
+    stay = F.when(inside, F.struct("original.first", "original.last"))
+    return later.groupBy("doc", "text_hash").agg(F.collect_set(F.struct("first", "last")).alias("runs"), F.collect_set(stay).alias("originals"))
+
+
+def line_numbers(runs: str) -> Column:
+    return F.flatten(F.transform(runs, lambda r: F.sequence(r["first"], r["last"])))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """Remove later copies of repeated passages from all texts.
 
     A passage is a run of whole lines with at least `min_words` words; the copy in the least id, and
-    there the first, stays. Keeps all rows and columns, with the remaining text, and adds `n_lines`
+    there the first, stays whole, even where later copies overlap it. Keeps all rows and columns, with the remaining text, and adds `n_lines`
     (of the original) and `n_removed`. Null texts stay null. Rows that repeat both id and text get the
     same result, as they are one document. Columns with the added names are replaced.
     """
     kept = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     rows = docs.select(F.struct(*[f"`{c}`" for c in kept]).alias("row"), F.col(f"`{id_col}`").alias("doc"), F.col(f"`{text_col}`").alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    runs = repeated_runs(rows, min_words).select(F.col("doc").alias("of"), F.col("text_hash").alias("of_hash"), "runs")
+    runs = repeated_runs(rows, min_words).select(F.col("doc").alias("of"), F.col("text_hash").alias("of_hash"), "runs", "originals")
     both = rows.join(runs, F.col("doc").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_hash")), "left")
     lines = F.split("text", "\n")
-    removed = F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["first"], r["last"]))))
+    removed = F.array_except(line_numbers("runs"), line_numbers("originals"))
     both = both.withColumn("gone", F.when(F.col("runs").isNotNull(), removed))
     # marks in order of lines make each line's test one look-up
     marks = F.when(F.col("gone").isNotNull(), F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone"))

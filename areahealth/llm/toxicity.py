@@ -33,6 +33,8 @@ BEGINNINGS = (4, 5)
 #: Clean texts score far lower and toxic ones far higher, so the exact place matters little.
 TOXIC_FROM = 0.3
 FOLDS = 3
+#: Values that the hash which samples labels can take; far more than there are labels.
+HASHES = 1 << 62
 PENALTY = 0.1
 
 
@@ -147,7 +149,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], id_col: str
     """
     known = labels.dropna(subset=[id_col, *categories]).groupBy(F.col(id_col).alias("_id")).agg(*[F.max(F.col(c).cast("double")).alias(f"_{i}") for i, c in enumerate(categories)])
     share = min(1.0, most_rows / max(known.count(), 1))
-    sample = known.filter(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(1_000_000 * share))
+    sample = known.filter(F.pmod(F.xxhash64("_id"), F.lit(HASHES)) < int(HASHES * share))
     # bounded: `most_rows` rows of an id and a few numbers
     texts = docs.select(F.col(f"`{id_col}`").alias("_id"), F.col(f"`{text_col}`").alias("text")).join(F.broadcast(sample), "_id")
     targets = [f"_{i}" for i in range(len(categories))]
@@ -165,7 +167,9 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], id_col: str
             chain = fit_chain(np.concatenate(rows), np.concatenate(hashes), np.concatenate(values), tuple(categories))
             yield pa.RecordBatch.from_arrays([pa.array([chain.features.tobytes()]), pa.array([[w.tobytes() for w in chain.weights]])], ["features", "weights"])
 
-    fitted = texts.select("text", *targets).repartition(1).mapInArrow(run, "features binary, weights array<binary>").collect()
+    # in a fixed order, so that every run has the same folds and weights
+    ordered = texts.select("text", *targets, F.xxhash64("_id", "text").alias("_order")).repartition(1).sortWithinPartitions("_order")
+    fitted = ordered.mapInArrow(run, "features binary, weights array<binary>").collect()
     if not fitted:
         return Chain(tuple(categories), np.zeros(0, dtype=np.uint64), tuple(np.array([-30.0, *[0.0] * i]) for i in range(len(categories))))
     return Chain(tuple(categories), np.frombuffer(fitted[0].features, dtype=np.uint64), tuple(np.frombuffer(w) for w in fitted[0].weights))
