@@ -38,13 +38,15 @@ ROUNDING = 1e-15
 
 
 def pack(values: np.ndarray) -> bytes:
-    """An array with equal-ranked bytes side by side, which compresses well."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+    """An array, compressed with its equal-ranked bytes side by side."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpack(data: bytes, kind: str) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
     width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(width, -1).T).view(kind).reshape(-1)
+    return np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(width, -1).T).view(kind).reshape(-1)
 
 
 @dataclass(frozen=True)
@@ -122,8 +124,8 @@ def cut_blocks(docs: DataFrame) -> DataFrame:
             held_out = table.column("held_out").to_numpy(zero_copy_only=False).astype(np.uint8)
             return pa.RecordBatch.from_arrays(
                 [pa.array([uuid.uuid4().int >> 65], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs), one(held_out.tobytes()),
-                 one(pack(np.concatenate(lengths).astype(np.uint32))), one(words.tobytes()), one(pack(tokens[:-1].astype(np.uint32)))],
-                ["block", "docs", "held_out", "lengths", "words", "tokens"])
+                 one(pack(np.concatenate(lengths).astype(np.uint32))), one(pack(words)), one(pack(tokens[:-1].astype(np.uint32))), pa.array([len(words)]), pa.array([len(tokens) - 1])],
+                ["block", "docs", "held_out", "lengths", "words", "tokens", "n_words", "n_tokens"])
 
         for batch in batches:
             for part in chunks(batch):
@@ -141,7 +143,7 @@ def cut_blocks(docs: DataFrame) -> DataFrame:
             yield block()
 
     kind = docs.schema["doc"].dataType.simpleString()
-    return docs.select("doc", "held_out", "text").mapInArrow(run, f"block long, docs array<{kind}>, held_out binary, lengths binary, words binary, tokens binary")
+    return docs.select("doc", "held_out", "text").mapInArrow(run, f"block long, docs array<{kind}>, held_out binary, lengths binary, words binary, tokens binary, n_words long, n_tokens long")
 
 
 def exchange(blocks: DataFrame, request: Callable[[Block, list[np.ndarray]], tuple[np.ndarray, np.ndarray]], kind: str, bits: int, name: str) -> DataFrame:
@@ -157,14 +159,13 @@ def exchange(blocks: DataFrame, request: Callable[[Block, list[np.ndarray]], tup
         parts = (keys >> np.uint64(64 - bits)).astype(np.int64)
         edges = np.searchsorted(parts, np.arange((1 << bits) + 1))
         full = np.flatnonzero(np.diff(edges))
-        six = [pack(keys[edges[p] : edges[p + 1]])[2 * int(edges[p + 1] - edges[p]) :] for p in full]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(full), block)), pa.array(full, pa.int32()), pa.array(six, pa.binary()), pa.array([pack(values[edges[p] : edges[p + 1]]) for p in full], pa.binary())],
+            [pa.array(np.full(len(full), block)), pa.array(full, pa.int32()), pa.array([pack(keys[edges[p] : edges[p + 1]]) for p in full], pa.binary()), pa.array([pack(values[edges[p] : edges[p + 1]]) for p in full], pa.binary())],
             ["block", "part", "keys", "values"])
 
     def combine(table: pa.Table) -> pa.Table:
         values = [unpack(v, kind) for v in table.column("values").to_pylist()]
-        keys = np.concatenate([unpack(bytes(2 * len(v)) + k, "<u8") for k, v in zip(table.column("keys").to_pylist(), values, strict=True)])
+        keys = np.concatenate([unpack(k, "<u8") for k in table.column("keys").to_pylist()])
         _, example, places = np.unique(keys, return_index=True, return_inverse=True)
         both = np.concatenate(values)
         if kind == "<c16":
@@ -199,7 +200,7 @@ def each_block(blocks: DataFrame, work: Callable[[int, Block, list], Iterator[pa
         for batch in batches:
             for i in range(batch.num_rows):
                 cell = lambda name: batch.column(name)[i].as_py()
-                own = Block(np.frombuffer(cell("words"), dtype=np.uint64), unpack(cell("tokens"), "<u4").astype(np.int64), unpack(cell("lengths"), "<u4").astype(np.int64), np.frombuffer(cell("held_out"), dtype=bool))
+                own = Block(unpack(cell("words"), "<u8"), unpack(cell("tokens"), "<u4").astype(np.int64), unpack(cell("lengths"), "<u4").astype(np.int64), np.frombuffer(cell("held_out"), dtype=bool))
                 totals = []
                 for name in replies:
                     kind = name.rpartition("_")[2].replace("c", "<c").replace("u", "<u")
@@ -227,9 +228,9 @@ def score(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col: str
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("doc"), F.coalesce(F.col(f"`{held_out}`"), F.lit(False)).alias("held_out"), F.col(f"`{text_col}`").alias("text"))
     blocks = keep_by_block(cut_blocks(rows), "word_blocks")
-    size = blocks.agg(F.sum(F.octet_length("words") / 8), F.sum(F.octet_length("tokens") / 4)).first()
+    size = blocks.agg(F.sum("n_words"), F.sum("n_tokens")).first()
     word_bits, pair_bits = (max(4, int((n or 0) / PART_KEYS).bit_length()) for n in size)
-    numbers = blocks.drop("docs")
+    numbers = blocks.drop("docs", "n_words", "n_tokens")
 
     def count_words(own: Block, _: list) -> tuple[np.ndarray, np.ndarray]:
         return short(own.words), np.bincount(own.tokens[own.in_training()], minlength=len(own.words)).astype(np.uint64)

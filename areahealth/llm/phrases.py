@@ -127,18 +127,18 @@ def frequent_runs(docs: DataFrame, lang_col: str, text_col: str, most_words: int
     Returns `lang`, `size`, `phrase` and `count`; the row of size 0 counts all words of a language.
     """
     rows = docs.select(F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit("und")).alias("lang"), F.col(f"`{text_col}`").alias("text"))
-    blocks = write_blocks(rows, "phrase_blocks", 2 * BLOCK_BYTES)
+    blocks = write_blocks(rows, "phrase_blocks")
     documents = ("lang", "text")
     known = lambda cells: [np.sort(numbers(cells[f"runs_{k}"]).view(np.uint64)) for k in range(1, most_words + 1) if f"runs_{k}" in cells]
 
     def ask(cells: dict, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         frequent = known(cells)
-        keys, counts = np.unique(np.concatenate([Runs(part).possible(frequent)[1] for part in chunks(rows, size=BLOCK_BYTES)]), return_counts=True)
+        keys, counts = np.unique(np.concatenate([Runs(part).possible(frequent)[1] for part in chunks(rows, size=BLOCK_BYTES // 2)]), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), cells["block"].as_py())), pa.array(keys.view(np.int64)), pa.array(counts)], ["block", "key", "n"])
 
     def write(cells: dict, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         frequent, found = known(cells), []
-        for part in chunks(rows, size=BLOCK_BYTES):
+        for part in chunks(rows, size=BLOCK_BYTES // 2):
             runs = Runs(part)
             for lang, name in enumerate(runs.langs):
                 found.append(counted(name, 0, pa.array([""]), pa.array([int((runs.lang == lang).sum())])))

@@ -38,6 +38,8 @@ HOT_DOCUMENTS = 10_000
 #: Suffixes that are sorted together, about, and splitters at most.
 BUCKET_ROWS = 1 << 15
 MOST_SPLITTERS = 1 << 12
+#: Parts of each range between splitters, at least: many suffixes can share their first eight bytes.
+RANGE_PARTS = 16
 #: Stands for a null id: greater than all others.
 NO_ID = np.iinfo(np.int64).max
 
@@ -163,19 +165,23 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     whole = keep_by_block(digests.groupBy("block").agg(F.collect_list(F.struct("digest", "least")).alias("whole")), "whole_copies")
     blocks = blocks.join(whole, "block", "left")
 
-    def texts(cells: dict, part: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
-        """The texts without those that an earlier document has as a whole, and which those are."""
+    def whole_copies(cells: dict, part: pa.RecordBatch) -> np.ndarray:
+        """Which texts an earlier document has as a whole."""
         if not cells["whole"].is_valid:
-            return part.column("text"), np.zeros(part.num_rows, dtype=bool)
+            return np.zeros(part.num_rows, dtype=bool)
         known = cells["whole"].values
         least = known.field("least").take(pc.index_in(part.column("digest"), known.field("digest"))).fill_null(NO_ID)
-        copied = least.to_numpy(zero_copy_only=False) < part.column("doc").to_numpy()
-        return pc.if_else(pa.array(copied), None, part.column("text")), copied
+        return least.to_numpy(zero_copy_only=False) < part.column("doc").to_numpy()
+
+    def suffixes(cells: dict, part: pa.RecordBatch) -> Suffixes:
+        found = Suffixes(part.column("text"), length)
+        found.keep(~whole_copies(cells, part)[found.doc])
+        return found
 
     def ask(cells: dict, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         pairs = []
         for part in chunks(rows):
-            found = Suffixes(texts(cells, part)[0], length)
+            found = suffixes(cells, part)
             pairs.append(np.stack([found.key, part.column("doc").to_numpy()[found.doc].view(np.uint64)]))
         keys, docs = np.concatenate(pairs, axis=1)
         order = np.lexsort((docs, keys))
@@ -193,7 +199,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def shared_suffixes(cells: dict, part: pa.RecordBatch) -> tuple[Suffixes, np.ndarray]:
         """The suffixes of a part that other documents may have, and which stand for one string."""
-        found = Suffixes(texts(cells, part)[0], length)
+        found = suffixes(cells, part)
         keys, hot = cells["keys"], cells["hot"]
         at = np.minimum(np.searchsorted(keys, found.key), max(len(keys) - 1, 0))
         known = keys[at] == found.key if len(keys) else np.zeros(len(found.key), dtype=bool)
@@ -211,11 +217,12 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     size = shared.agg(F.sum(F.size("shared"))).first()[0] or 0
     n_buckets = size // BUCKET_ROWS + 1
-    shares = [i / min(n_buckets, MOST_SPLITTERS) for i in range(1, min(n_buckets, MOST_SPLITTERS))]
+    parts = max(RANGE_PARTS, n_buckets // MOST_SPLITTERS)
+    n_ranges = n_buckets // parts + 1
+    shares = [i / n_ranges for i in range(1, n_ranges)]
     splitters = np.zeros(0, dtype=np.int64)
     if shares:
         splitters = np.unique(each_block(told, sample, "lead long", documents).agg(F.percentile_approx("lead", shares, 10 * MOST_SPLITTERS)).first()[0] or [])
-    finer = -(-n_buckets // MOST_SPLITTERS)
 
     def send(cells: dict, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Each distinct text around an anchor once, with its bucket and the ids that the block has it from."""
@@ -224,8 +231,8 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             found, single = shared_suffixes(cells, part)
             names, docs = found.names(), part.column("doc").to_numpy()[found.doc]
             # equal leading bytes have one bucket; strings that are dealt by themselves go by all bytes
-            bucket = np.searchsorted(splitters, signed(found.lead), side="right") * finer + (found.key % np.uint64(finer)).astype(np.int64)
-            bucket[single] = (names[single] % np.uint64(n_buckets)).astype(np.int64) + n_buckets * 2
+            bucket = np.searchsorted(splitters, signed(found.lead), side="right") * parts + (found.key % np.uint64(parts)).astype(np.int64)
+            bucket[single] = -1 - (names[single] % np.uint64(n_buckets)).astype(np.int64)
             order = np.lexsort((docs, names))
             at = np.flatnonzero(np.concatenate([[True], np.diff(names[order]) != 0])[: len(order)])
             one, end = order[at], order[np.append(at[1:], len(order)) - 1] if len(order) else order
@@ -263,11 +270,9 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             change = np.zeros(len(found.data) + 1, dtype=np.int32)
             np.add.at(change, found.low[row] + start[place], 1)
             np.add.at(change, found.low[row] + stop[place] + length - 1, -1)
-            data, offsets = text_buffer(part.column("text"))
-            size, copied = np.diff(offsets), texts(cells, part)[1]
-            gone = np.repeat(copied & (size >= length), size)
-            gone[~np.repeat(copied, size)] = np.cumsum(change[:-1]) > 0
-            yield without(part.column("doc"), data, offsets, gone)
+            whole = whole_copies(cells, part) & (np.diff(found.offsets) >= length)
+            gone = (np.cumsum(change[:-1]) > 0) | np.repeat(whole, np.diff(found.offsets))
+            yield without(part.column("doc"), found.data, found.offsets, gone)
 
     full = blocks.join(shared, "block", "left").join(copied, "block", "left")
     rows = each_block(full, remove, "doc long, n_bytes long, spans array<struct<start: long, stop: long>>, remaining binary", documents)

@@ -103,9 +103,10 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
     if not len(texts):
         return np.zeros(0, dtype=np.uint8), np.zeros(1, dtype=np.int64)
-    _, offsets, data = (texts.fill_null("") if texts.null_count else texts).buffers()
+    texts = texts.fill_null("") if texts.null_count else texts
+    _, offsets, data = texts.buffers()
     width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
-    offsets = np.frombuffer(offsets, dtype=width)[texts.offset if not texts.null_count else 0 :][: len(texts) + 1].astype(np.int64)
+    offsets = np.frombuffer(offsets, dtype=width)[texts.offset :][: len(texts) + 1].astype(np.int64)
     data = np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]] if data is not None else np.zeros(0, dtype=np.uint8)
     return data, offsets - offsets[0]
 
