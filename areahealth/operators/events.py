@@ -193,6 +193,14 @@ def distinct_physicians_by_area(staff: DataFrame) -> DataFrame:
     )
 
 
+def capacity_history(beds: DataFrame, staff: DataFrame) -> DataFrame:
+    """Public beds and physician rows per area and snapshot month that either source has; 0 where one has none."""
+    keys = ["codmun", "ano", "mes"]
+    none = F.lit(None).cast("boolean")
+    rows = beds.select(*keys, "leitos_sus", none.alias("physician")).unionByName(staff.select(*keys, F.lit(0.0).alias("leitos_sus"), is_physician().alias("physician")))
+    return rows.groupBy(*keys).agg(F.sum("leitos_sus").alias("leitos_sus"), F.count_if("physician").alias("medicos"))
+
+
 def event_year(date_text: Column) -> Column:
     """Year of a ``DDMMYYYY`` date text: its last four characters as a number."""
     return F.right(date_text, F.lit(4)).try_cast("int")

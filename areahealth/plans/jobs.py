@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areahealth.functions.catalog import INDICATOR_NAMES
-from areahealth.operators import events, panel
+from areahealth.operators import access, events, panel
 from areahealth.session import materialize, output_dir
 from areahealth.sources import geography, landing, population, registries
 
@@ -380,6 +380,34 @@ def ingest_admission_records(spark: SparkSession, root: str, out_dir: str | None
     return _ingest(spark, root, landing.ADMISSIONS, lambda raw: registries.admissions(raw).select(*columns), ["ano", "uf", "mes"], out_dir)
 
 
+def ingest_facility_files(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Clean bed and staff tables of all snapshots, and the capacity history that they give.
+
+    Column names differ between files, and each file is read by its own. The tables lie in a new
+    folder under ``out_dir``, partitioned by year, month and state; ``skipped`` lists the files that
+    could not be read or lack a needed column, with the reason.
+    """
+    run = os.path.join(out_dir, uuid.uuid4().hex[:12]) if out_dir else output_dir(spark, "facilities")
+    skipped, tables = [], {}
+    for source, aliases, scan in (
+        (landing.BEDS, registries.BED_ALIASES, registries.scan_beds),
+        (landing.STAFF, registries.STAFF_ALIASES, registries.scan_professionals),
+    ):
+        files = landing.file_layouts(spark, root, source, aliases)
+        skipped.append(files.where("error is not null").select(F.lit(source).alias("source"), "path", "error"))
+        rows, path = scan(spark, root, months=None), os.path.join(run, source)
+        rows.hint("rebalance", "ano", "mes", "uf").write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy("ano", "mes", "uf").parquet(path)
+        tables[source] = spark.read.schema(rows.schema).parquet(path)
+    skipped[0].unionByName(skipped[1]).write.parquet(os.path.join(run, "skipped"))
+    return events.capacity_history(tables[landing.BEDS], tables[landing.STAFF])
+
+
+def hospital_distance(spark: SparkSession, root: str, year: int = SNAPSHOT_YEAR, month: int = SNAPSHOT_MONTH) -> DataFrame:
+    """Kilometres from every area to the nearest one with public hospital beds in a snapshot month."""
+    features = geography.parsed_features(landing.read_source(spark, root, landing.BOUNDARIES))
+    return access.hospital_distance(features, beds_by_area(spark, root, year, month))
+
+
 # --- the index ----------------------------------------------------------------------
 
 

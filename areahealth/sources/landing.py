@@ -10,7 +10,10 @@ instead, in ``<root>/<source>.json``.
 
 from __future__ import annotations
 
+import logging
+import string
 from collections.abc import Iterable, Iterator
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.errors import AnalysisException
@@ -20,6 +23,8 @@ from pyspark.sql import types as T
 
 from areahealth.sources import responses
 
+log = logging.getLogger(__name__)
+
 DEATHS = "death_records"
 BIRTHS = "birth_records"
 ADMISSIONS = "admission_records"
@@ -97,7 +102,9 @@ def _inspect(batches: Iterator[pd.DataFrame], read_rows: bool) -> Iterator[pd.Da
         rows = []
         for path in batch["path"]:
             try:
-                filesystem, inner = pafs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+                # Spark leaves letters such as é as they are; a URI has them encoded
+                uri = quote(path.replace("s3a://", "s3://", 1), safe=string.punctuation)
+                filesystem, inner = pafs.FileSystem.from_uri(uri)
                 with filesystem.open_input_file(inner) as handle:
                     file = pq.ParquetFile(handle)
                     for _ in file.iter_batches() if read_rows else ():
@@ -130,41 +137,47 @@ def unreadable_files(spark: SparkSession, root: str, source: str) -> DataFrame:
     return files.where(F.col("error").isNotNull()).select("path", "error")
 
 
+def file_layouts(spark: SparkSession, root: str, source: str, aliases: dict[str, Iterable[str]], partitions: dict[str, list] | None = None) -> DataFrame:
+    """One row per data file: ``path``, the column it has for each alias, and why it is unusable.
+
+    ``aliases`` maps an added column to its candidate names, regardless of case; a
+    file uses the first one that it has. ``error`` is null for a usable file; else
+    it says that the file cannot be read or which column it lacks.
+    """
+    files = inspect_files(spark, root, source, partitions=partitions)
+    first = {name: F.get(F.filter(F.array(*[F.lit(c.lower()) for c in candidates]), lambda c: F.array_contains("columns", c)), F.lit(0)) for name, candidates in aliases.items()}
+    lacks = [F.when(F.col(name).isNull(), F.lit(f"no column {' or '.join(candidates)}")) for name, candidates in aliases.items()]
+    return files.withColumns(first).select("path", *aliases, F.coalesce("error", F.nullif(F.concat_ws("; ", *lacks), F.lit(""))).alias("error"))
+
+
 def read_aliased(spark: SparkSession, root: str, source: str, aliases: dict[str, Iterable[str]], partitions: dict[str, list] | None = None) -> DataFrame:
-    """A source with added columns that files name differently.
+    """A source with added columns that files name differently, from its usable files.
 
-    ``aliases`` maps an added column to its candidate names; each file uses the
-    first one that it has, for all its rows, even where the value is null. When
-    all files choose alike this is a plain selection. Otherwise each row finds
-    its file's choice by path. ``partitions`` narrows the files looked at, as in
-    ``inspect_files``; rows of other files may be left out.
+    Each file decides by itself, as ``file_layouts`` tells, whatever the other files
+    have. Unusable files are skipped with a warning; if none is usable, that is an
+    error. ``partitions`` narrows the files looked at, as in ``inspect_files``; rows
+    of other files may be left out.
     """
-    raw = read_source(spark, root, source)
-    present = {c.lower(): c for c in raw.columns}
-    found = {name: [c for c in candidates if c.lower() in present] for name, candidates in aliases.items()}
-    lacking = [name for name, candidates in found.items() if not candidates]
-    if lacking:
-        raise ValueError(f"{source} files lack a column for {', '.join(lacking)}: {raw.columns}")
-    if all(len(candidates) == 1 for candidates in found.values()):
-        return raw.withColumns({name: F.col(f"`{present[c[0].lower()]}`") for name, c in found.items()})
-
-    def choice(candidates: list[str]) -> F.Column:
-        return F.coalesce(*[F.when(F.array_contains("columns", c.lower()), F.lit(c.lower())) for c in candidates])
-
-    files = inspect_files(spark, root, source, partitions=partitions).select(
-        F.col("path").alias("__path"), "error", *[choice(c).alias(f"__{name}") for name, c in found.items()]
-    )
-    # One row per combination of aliases in use, however many files there are.
-    layouts = files.groupBy(*[f"__{name}" for name in found]).agg(F.min("error").alias("error")).collect()
-    for layout in layouts:
-        if None in layout[:-1]:
-            raise ValueError(f"a {source} file cannot be read or lacks a needed column: {layout.asDict()}")
-    if len(layouts) <= 1:
-        chosen = {name: layouts[0][f"__{name}"] if layouts else c[0].lower() for name, c in found.items()}
-        return raw.withColumns({name: F.col(f"`{present[c]}`") for name, c in chosen.items()})
-    rows = raw.withColumn("__path", F.col("_metadata.file_path")).join(files.drop("error"), "__path")
+    files = file_layouts(spark, root, source, aliases, partitions)
+    # one row for each layout in use, however many files there are, and one for each unusable file
+    skipped = F.when(F.col("error").isNotNull(), F.col("path"))
+    layouts = files.groupBy(*aliases, "error", skipped.alias("skipped")).count().collect()
+    unusable = {r["skipped"]: r["error"] for r in layouts if r["error"] is not None}
+    for path, error in unusable.items():
+        log.warning("skipped %s: %s", path, error)
+    layouts = [r for r in layouts if r["error"] is None]
+    if unusable and not layouts:
+        raise ValueError(f"no usable {source} file: {unusable}")
+    raw = read_source(spark, root, source, unusable)
+    present = {c.lower(): f"`{c}`" for c in raw.columns}
+    if not layouts:
+        return raw.withColumns({name: F.lit(None).cast("string") for name in aliases})
+    if len(layouts) == 1:
+        return raw.withColumns({name: F.col(present[layouts[0][name]]) for name in aliases})
+    chosen = files.where("error is null").select(F.col("path").alias("__path"), *[F.col(name).alias(f"__use_{name}") for name in aliases])
+    rows = raw.withColumn("__path", F.col("_metadata.file_path")).join(chosen, "__path")
     values = {
-        name: F.coalesce(*[F.when(F.col(f"__{name}") == c.lower(), F.col(f"`{present[c.lower()]}`")) for c in candidates])
-        for name, candidates in found.items()
+        name: F.coalesce(*[F.when(F.col(f"__use_{name}") == c, F.col(present[c]).cast("string")) for c in sorted({r[name] for r in layouts})])
+        for name in aliases
     }
-    return rows.withColumns(values).drop("__path", *[f"__{name}" for name in found])
+    return rows.withColumns(values).drop("__path", *[f"__use_{name}" for name in aliases])

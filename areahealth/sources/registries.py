@@ -57,6 +57,8 @@ ADMISSION_COLUMNS = {
 AREA_CODE_ALIASES = ("CODUFMUN", "MUNCODIG", "CO_MUNICIO")
 BED_COUNT_ALIASES = ("QT_SUS", "QT_EXIST")
 OCCUPATION_ALIASES = ("CBO", "CBO_OCUPA", "CO_CBO")
+BED_ALIASES = {"__code": AREA_CODE_ALIASES, "__beds": BED_COUNT_ALIASES}
+STAFF_ALIASES = {"__code": AREA_CODE_ALIASES, "__occupation": OCCUPATION_ALIASES}
 # Occupation codes of physicians start with this prefix.
 PHYSICIAN_PREFIX = "225"
 
@@ -168,16 +170,14 @@ def scan_beds(spark: SparkSession, root: str, ufs=None, years=None, months=(12,)
     read as a number truncated toward zero; bad text counts 0. A null ``QT_SUS``
     means 0 public beds, never the existing-bed count.
     """
-    aliases = {"__code": AREA_CODE_ALIASES, "__beds": BED_COUNT_ALIASES}
-    raw = _scan_facility(spark, root, landing.BEDS, aliases, ufs, years, months)
+    raw = _scan_facility(spark, root, landing.BEDS, BED_ALIASES, ufs, years, months)
     count = F.coalesce(lenient_number("__beds").cast("long").cast("double"), F.lit(0.0))
     return raw.select(*_facility_keys(), count.alias("leitos_sus"))
 
 
 def scan_professionals(spark: SparkSession, root: str, ufs=None, years=None, months=(12,)) -> DataFrame:
     """``(codmun, ano, mes, uf, prof_id, cbo)`` of the chosen snapshot months (December by default)."""
-    aliases = {"__code": AREA_CODE_ALIASES, "__occupation": OCCUPATION_ALIASES}
-    raw = _scan_facility(spark, root, landing.STAFF, aliases, ufs, years, months)
+    raw = _scan_facility(spark, root, landing.STAFF, STAFF_ALIASES, ufs, years, months)
     person = F.col("PROF_ID") if "prof_id" in [c.lower() for c in raw.columns] else F.lit(None)
     return raw.select(
         *_facility_keys(), person.cast("string").alias("prof_id"), F.col("__occupation").cast("string").alias("cbo")

@@ -52,6 +52,29 @@ def test_each_file_uses_its_own_column_names(spark, tmp_path, older_first):
     assert got == {"420540": (5.0, 2), "420550": (0.0, 0)}
 
 
+@pytest.mark.parametrize("beside", ["both bed columns", "public beds only", "accents"])
+def test_unusable_facility_files_are_skipped(spark, tmp_path, beside):
+    """Made-up rows: one file lacks a bed column, one an area column, and one is no Parquet file."""
+    root = tmp_path / ("situação é" if beside == "accents" else "landing")
+    keys = "ano int, mes int, uf string"
+    good = {"both bed columns": ("QT_EXIST string, QT_SUS string", ("9", "4"))}.get(beside, ("QT_SUS string", ("4",)))
+    files = [
+        ([(2022, 12, "SC", "420540", *good[1])], f"{keys}, CODUFMUN string, {good[0]}"),
+        ([(2022, 12, "SC", "420550")], f"{keys}, CODUFMUN string"),
+        ([(2022, 12, "SC", "7")], f"{keys}, QT_SUS string"),
+    ]
+    for i, (rows, schema) in enumerate(files):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(root / "bed_records.parquet" / f"part={i}"))
+    (root / "bed_records.parquet" / "part=0" / "broken.parquet").write_bytes(b"not a parquet file")
+    spark.createDataFrame([(2022, 12, "SC", "420540", "225125")], f"{keys}, co_municio string, CBO string").write.parquet(str(root / "staff_records.parquet"))
+    assert [tuple(r) for r in jobs.beds_by_area(spark, str(root)).collect()] == [("420540", 4.0)]
+    history = jobs.ingest_facility_files(spark, str(root), str(tmp_path / "out"))
+    assert [tuple(r) for r in history.collect()] == [("420540", 2022, 12, 4.0, 1)]
+    skipped = spark.read.parquet(*map(str, (tmp_path / "out").glob("*/skipped"))).collect()
+    reasons = {r["path"].split("part=")[1][:1]: r["error"] for r in skipped}
+    assert len(skipped) == 3 and reasons["1"] == "no column QT_SUS or QT_EXIST" and reasons["2"].startswith("no column CODUFMUN")
+
+
 def test_ingest_lists_damaged_files_and_keeps_all_others(spark, tmp_path):
     """The births are made up, and one file's data pages are overwritten on purpose."""
     folder = tmp_path / "birth_records.parquet"
