@@ -11,12 +11,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areahealth.functions.codes import clip_range
+from areahealth.session import materialize
 
 MIN_VALUES = 10
+#: Values of a group that one task may sort, and steps between bounds that are counted at once.
+MOST_VALUES = 100_000
+STEPS = 1000
 
 
 def percentile_bounds(df: DataFrame, columns: Iterable[str], low: float = 0.05, high: float = 0.95, approx_accuracy: int | None = None) -> DataFrame:
@@ -156,10 +160,54 @@ def standardize(df: DataFrame, columns: Iterable[str], group: str = "ano", outpu
     return joined.withColumns(z).drop(*extra)
 
 
-def group_percentiles(df: DataFrame, column: str, low: float, high: float, group: str = "ano") -> DataFrame:
-    """``(group, lo, hi)``: exact interpolated percentiles of a column per group."""
-    q = F.percentile(F.col(column).cast("double"), F.array(F.lit(low), F.lit(high)))
-    return df.groupBy(group).agg(q.alias("_q")).select(group, F.col("_q")[0].alias("lo"), F.col("_q")[1].alias("hi"))
+def order_statistics(values: DataFrame, wanted: DataFrame, most_values: int = MOST_VALUES) -> DataFrame:
+    """The value at each wanted place of a group in sorted order, without sorting a whole group.
+
+    ``values`` has ``group`` and ``value`` (no nulls), ``wanted`` has ``group`` and ``place``, from 0.
+    Each pass counts the values in equal steps between the bounds of a place and goes on with the step
+    that holds it, so bounds close in on the value. A step that holds ``most_values`` at most is
+    sorted. Returns ``wanted`` with ``value``.
+    """
+    keys = ["group", "place"]
+    bounds = values.groupBy("group").agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("value").alias("n"))
+    wanted = materialize(wanted.select(keys).distinct().join(bounds, "group").withColumn("before", F.lit(0).cast("long")), "places")
+    while not wanted.where((F.col("n") > most_values) & (F.col("low") < F.col("high"))).isEmpty():
+        inside = values.join(wanted.where((F.col("n") > most_values) & (F.col("low") < F.col("high"))), "group").where("value between low and high")
+        # halves first, so that the widest bounds do not overflow
+        step = F.floor((F.col("value") / 2 - F.col("low") / 2) / (F.col("high") / 2 - F.col("low") / 2) * STEPS)
+        counts = inside.groupBy(*keys, "before", step.alias("step")).agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("value").alias("n"))
+        # a place has at most STEPS + 1 rows here
+        upto = F.sum("n").over(Window.partitionBy(*keys).orderBy("step"))
+        counts = counts.withColumn("upto", F.col("before") + upto).where((F.col("upto") > F.col("place")) & (F.col("upto") - F.col("n") <= F.col("place")))
+        narrowed = counts.select(*keys, "low", "high", "n", (F.col("upto") - F.col("n")).alias("before"))
+        wanted = materialize(wanted.where((F.col("n") <= most_values) | (F.col("low") == F.col("high"))).unionByName(narrowed), "places")
+    left = values.join(wanted.where("low < high"), "group").where("value between low and high")
+    sorted_values = F.array_sort(F.collect_list("value"))
+    found = left.groupBy(*keys, "before").agg(F.get(sorted_values, (F.col("place") - F.col("before")).cast("int")).alias("value"))
+    return wanted.where("low = high").select(*keys, F.col("low").alias("value")).unionByName(found.select(*keys, "value"))
+
+
+def exact_percentiles(df: DataFrame, column: str, shares: Iterable[float], group: str = "ano", most_values: int = MOST_VALUES) -> DataFrame:
+    """``(group, p0, p1, ...)``: percentiles by linear interpolation between closest ranks, per group.
+
+    Values 1 to 10 have 1.45 at a share of 0.05. No task holds more than ``most_values`` values of
+    a group. Nulls are left out; a group without values has no row.
+    """
+    shares = list(shares)
+    values = df.select(F.struct(group).alias("group"), F.col(column).cast("double").alias("value")).dropna(subset=["value"])
+    values = materialize(values, "values")
+    share = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(q)).alias("q")) for i, q in enumerate(shares)]))
+    places = values.groupBy("group").count().select("group", "count", share.alias("of"))
+    at = F.col("of.q") * (F.col("count") - 1)
+    places = places.select("group", "of.i", F.floor(at).alias("below"), F.ceil(at).alias("above"), (at - F.floor(at)).alias("part"))
+    wanted = places.select("group", F.explode(F.array("below", "above")).alias("place"))
+    found = materialize(order_statistics(values, wanted, most_values), "order-statistics")
+    for name in ("below", "above"):
+        places = places.join(found.select("group", F.col("place").alias(name), F.col("value").alias(f"{name}_value")), ["group", name])
+    low, high = F.col("below_value"), F.col("above_value")
+    value = F.when(F.col("part") < 0.5, low + (high - low) * F.col("part")).otherwise(high - (high - low) * (1 - F.col("part")))
+    wide = places.groupBy("group").agg(*[F.max(F.when(F.col("i") == i, value)).alias(f"p{i}") for i in range(len(shares))])
+    return wide.select(f"group.{group}", *[f"p{i}" for i in range(len(shares))])
 
 
 def rescale_score(df: DataFrame, column: str, output: str | None = None, group: str = "ano", low: float = 0.01, high: float = 0.99) -> DataFrame:
@@ -168,7 +216,7 @@ def rescale_score(df: DataFrame, column: str, output: str | None = None, group:
     Equal bounds leave the score unscaled (then clipped).
     """
     out = output or column
-    bounds = group_percentiles(df, column, low, high, group)
+    bounds = exact_percentiles(df, column, [low, high], group).withColumnsRenamed({"p0": "lo", "p1": "hi"})
     joined = df.join(bounds, group, "left")
     x = F.col(column).cast("double")
     scaled = F.when(F.col("hi") > F.col("lo"), (x - F.col("lo")) / (F.col("hi") - F.col("lo")) * 100).otherwise(x)
