@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areahealth.functions.catalog import INDICATOR_NAMES
-from areahealth.operators import access, events, panel
+from areahealth.operators import access, events, panel, reconciliation
 from areahealth.session import materialize, output_dir
 from areahealth.sources import geography, landing, population, registries
 
@@ -408,6 +408,22 @@ def hospital_distance(spark: SparkSession, root: str, year: int = SNAPSHOT_YEAR,
     return access.hospital_distance(features, beds_by_area(spark, root, year, month))
 
 
+def event_reconciliation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Account for every death, birth and admission record by source, file year and state.
+
+    The records that the panel does not have are written as they came, with the reason in ``classe``,
+    to one table per source in a new folder under ``out_dir``.
+    """
+    run = os.path.join(out_dir, uuid.uuid4().hex[:12]) if out_dir else output_dir(spark, "lost-records")
+    spine, counts = materialize(population_spine(spark, root), "spine"), None
+    for label, source, residence in (("obito", landing.DEATHS, "CODMUNRES"), ("nascimento", landing.BIRTHS, "CODMUNRES"), ("internacao", landing.ADMISSIONS, "MUNIC_RES")):
+        rows = reconciliation.classify_reach(landing.read_source(spark, root, source), residence, spine)
+        rows.where(F.col("classe") != reconciliation.COUNTED).write.partitionBy("classe").parquet(os.path.join(run, source))
+        part = reconciliation.reconcile(rows).select(F.lit(label).alias("fonte"), "*")
+        counts = part if counts is None else counts.unionByName(part)
+    return counts
+
+
 # --- the index ----------------------------------------------------------------------
 
 
@@ -431,6 +447,23 @@ def indicator_panel_build(spark: SparkSession, root: str) -> DataFrame:
     return refresh.build_panel(spark, root, refresh.RefreshOptions())
 
 
+def panel_borrowed_population(spark: SparkSession, root: str, snapshot_year: int = SNAPSHOT_YEAR) -> DataFrame:
+    """The indicator panel of every year with events, also of those whose population table isn't out yet.
+
+    ``ano_populacao`` is the year of the population table in use; borrowed ones are also logged.
+    """
+    from areahealth.plans import refresh
+
+    years = refresh.event_years(spark, root)
+    wide = refresh.build_panel(spark, root, refresh.RefreshOptions(years=tuple(years), snapshot_year=snapshot_year))
+    tables = population.year_tables(landing.read_source(spark, root, landing.POPULATION), landing.read_source(spark, root, landing.CENSUS))
+    used = population.tables_for_years(tables, years).withColumnRenamed("fonte", "ano_populacao")
+    return wide.join(F.broadcast(used), "ano").select(
+        "codmun", "ano", "ano_populacao", "populacao", "tmi", "rmm", "apvp_taxa", "mort_prematura_dcnt", "proporcao_obitos_evitaveis", "leitos_sus_inv",
+        "medicos_inv", "taxa_icsap", "taxa_cesareas_sus", "prenatal_inadequado", "internacao_dm", "obitos_sem_assistencia",
+    )
+
+
 def smooth_indicators(spark: SparkSession, root: str) -> DataFrame:
     """The five smoothed rates of every panel row, from one fit of all five per-state priors."""
     from areahealth.functions.catalog import SMOOTHED_INDICATORS

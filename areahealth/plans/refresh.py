@@ -60,6 +60,7 @@ class RefreshOptions:
     """Parameters of a refresh; the defaults reproduce the published index."""
 
     years: tuple[int, ...] | None = None  # all years with a population table
+    borrow_population: bool = False  # also years with events only, on the nearer table
     ufs: tuple[str, ...] | None = None
     snapshot_year: int | None = None
     snapshot_month: int = 12
@@ -96,6 +97,20 @@ def attach_metadata(df: DataFrame, dimension: DataFrame | None) -> DataFrame:
     )
 
 
+def event_years(spark: SparkSession, root: str) -> list[int]:
+    """The file years of all deaths, births and admissions that have landed."""
+    years = set()
+    for name in (landing.DEATHS, landing.BIRTHS, landing.ADMISSIONS):
+        try:
+            rows = landing.read_source(spark, root, name)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            continue
+        years |= {r["ano"] for r in rows.select(F.col("ano").cast("int").alias("ano")).distinct().collect()}
+    return sorted(years - {None})
+
+
 def build_panel(spark: SparkSession, root: str, opts: RefreshOptions) -> DataFrame:
     """Counts, capacity, metadata and indicators on the population spine.
 
@@ -120,6 +135,13 @@ def build_panel(spark: SparkSession, root: str, opts: RefreshOptions) -> DataFra
     tables = population.year_tables(source(landing.POPULATION, office), source(landing.CENSUS, office))
     present = population.present_years(tables)
     years = opts.years or present or population.DEFAULT_YEARS
+    if present and not opts.years:
+        later = [y for y in event_years(spark, root) if y > min(present) and y not in present]
+        if later and not opts.borrow_population:
+            log.warning("events of %s are left out, as no population table covers them; borrow_population keeps them", later)
+        elif later:
+            years = sorted({*present, *later})
+            log.warning("events of %s use the nearer of the last estimate and the census", later)
     spine = population.population_for_years(tables, years) if present else population.fallback_spine(localities, years)
 
     deaths = landed(lambda: registries.scan_deaths(spark, root, opts.ufs, years), DEATH_FIELDS)

@@ -358,3 +358,19 @@ SELECT codmun, ano, populacao, CAST(CASE
   WHEN populacao < 50000 THEN 4
   ELSE 5 END AS INTEGER) AS tipo
 FROM r"""
+
+
+def _reconciled(label: str, table: str, residence: str) -> str:
+    return f"""SELECT '{label}' AS fonte, e.ano, uf, count(*) AS linhas,
+  count(*) FILTER (s.codmun IS NOT NULL) AS contadas,
+  count(*) FILTER (s.codmun IS NULL AND c IS NULL) AS sem_codigo,
+  count(*) FILTER (s.codmun IS NULL AND ends_with(c, '0000')) AS municipio_ignorado,
+  count(*) FILTER (s.codmun IS NULL AND NOT ends_with(c, '0000')) AS sem_populacao,
+  count(*) - count(DISTINCT whole) AS copias
+FROM (SELECT ano, uf, substr({residence}, 1, 6) AS c, {table}::VARCHAR AS whole FROM {table}) e
+LEFT JOIN (SELECT DISTINCT codmun, ano FROM spine) s ON s.codmun = e.c AND s.ano = e.ano GROUP BY ALL"""
+
+
+EVENT_RECONCILIATION = f"WITH {SPINE_CTE} " + " UNION ALL ".join(
+    _reconciled(*of) for of in (("obito", "death_records", "CODMUNRES"), ("nascimento", "birth_records", "CODMUNRES"), ("internacao", "admission_records", "MUNIC_RES"))
+)

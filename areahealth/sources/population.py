@@ -70,8 +70,8 @@ def _anchor_order(year: int) -> list[int]:
     return [a, b] if abs(year - a) <= abs(year - b) else [b, a]
 
 
-def population_for_years(tables: DataFrame, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
-    """Population for requested years, borrowing an anchor table where a year has none.
+def tables_for_years(tables: DataFrame, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
+    """``(ano, fonte)``: the year of the population table that each requested year uses.
 
     The choice is per year, not per area: a year with any rows uses its own
     table, otherwise every row of the nearer of the 2021 and 2022 tables is
@@ -86,11 +86,16 @@ def population_for_years(tables: DataFrame, years: Iterable[int] = DEFAULT_YEARS
         "ano int, fonte int, prioridade int",
     )
     present = tables.select(F.col("ano").alias("fonte")).distinct()
-    chosen = (
+    return (
         candidates.join(present, "fonte", "left_semi")
         .groupBy("ano")
         .agg(F.min_by("fonte", "prioridade").alias("fonte"))
     )
+
+
+def population_for_years(tables: DataFrame, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
+    """Population for requested years, from the tables that ``tables_for_years`` chooses."""
+    chosen = tables_for_years(tables, years)
     return (
         tables.withColumnRenamed("ano", "fonte")
         .join(F.broadcast(chosen), "fonte")

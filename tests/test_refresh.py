@@ -98,3 +98,19 @@ def test_absent_sources_and_later_years(spark, sf0001, tmp_path):
     estimates.union(last.withColumn("ano", F.lit(2023).cast(last.schema["ano"].dataType))).write.parquet(str(tmp_path / "population_estimates.parquet"))
     years = {r["ano"] for r in refresh.build_panel(spark, str(tmp_path), options).select("ano").distinct().collect()}
     assert years == {2016, 2017, 2018, 2019, 2020, 2021, 2023}
+
+
+def test_events_after_the_last_population_table(spark, tmp_path, caplog):
+    """Made-up records: the last table is the census of 2022, and a birth is of 2023."""
+    office = "ordem int, D1C string, ano int, V string"
+    tables = {
+        "population_estimates": ([(1, "4205407", 2021, "100")], office),
+        "census_counts": ([(1, "4205407", 2022, "200")], office),
+        "birth_records": ([("4205407", 2021, "SC", "2", "4"), ("4205407", 2023, "SC", "2", "1")], "CODMUNRES string, ano int, uf string, PARTO string, CONSULTAS string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert {r.ano for r in refresh.build_panel(spark, str(tmp_path), refresh.RefreshOptions()).collect()} == {2021, 2022}
+    assert "events of [2023] are left out" in caplog.text
+    panel = refresh.build_panel(spark, str(tmp_path), refresh.RefreshOptions(borrow_population=True))
+    assert {(r.ano, r.populacao, r.prenatal_inadequado) for r in panel.collect()} == {(2021, 100, 0.0), (2022, 200, None), (2023, 200, 100.0)}
