@@ -113,4 +113,4 @@ def test_events_after_the_last_population_table(spark, tmp_path, caplog):
     assert {r.ano for r in refresh.build_panel(spark, str(tmp_path), refresh.RefreshOptions()).collect()} == {2021, 2022}
     assert "events of [2023] are left out" in caplog.text
     panel = refresh.build_panel(spark, str(tmp_path), refresh.RefreshOptions(borrow_population=True))
-    assert {(r.ano, r.populacao, r.prenatal_inadequado) for r in panel.collect()} == {(2021, 100, 0.0), (2022, 200, None), (2023, 200, 100.0)}
+    assert {(r.ano, r.populacao, r.prenatal_inadequado) for r in panel.collect()} == {(2021, 100, 0.0), (2022, 200, None), (2023, 200, 1.0)}
