@@ -62,15 +62,16 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "output", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df, name: str):
+def materialize(df, name: str, **options: str):
     """Write ``df`` as Parquet under the shared folder and read it back.
 
     This cuts the lineage like a reliable checkpoint but computes the input
     once (an eager checkpoint runs it twice: to count and to write). The
     files live in the cluster's shared folder, so a lost executor re-reads
-    them instead of recomputing from the raw sources.
+    them instead of recomputing from the raw sources. ``options`` are the
+    Parquet writer's.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.options(**options).mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
