@@ -47,7 +47,7 @@ def write_blocks(docs: DataFrame, name: str, block_bytes: int = BLOCK_BYTES) ->
     return keep_by_block(docs.mapInArrow(run, schema), name)
 
 
-def keep_by_block(rows: DataFrame, name: str) -> DataFrame:
+def keep_by_block(rows: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
     """Write rows that have a column `block` to the shared folder and read them back.
 
     The files are bucketed by block, so that joins on it move neither texts nor answers. As a row
@@ -55,7 +55,7 @@ def keep_by_block(rows: DataFrame, name: str) -> DataFrame:
     """
     spark = rows.sparkSession
     table, buckets = f"{name}_{uuid.uuid4().hex}", 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows.write.option("path", scratch_path(spark, name)).option("compression", "zstd").bucketBy(buckets, "block").saveAsTable(table)
+    rows.write.option("path", scratch_path(spark, name)).option("compression", compression).bucketBy(buckets, "block").saveAsTable(table)
     kept = spark.table(table)
     # the files stay in the shared folder; only their name in the session's catalogue goes
     spark.sql(f"DROP TABLE {table}")

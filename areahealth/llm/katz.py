@@ -183,13 +183,13 @@ def exchange(blocks: DataFrame, request: Callable[[Block, list[np.ndarray]], tup
         return pa.Table.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.binary(), pa.binary()), strict=True)], ["block", "part", "totals", "first"])
 
     sent = each_block(blocks, send, "block long, part int, keys binary, values binary")
-    return materialize(sent.groupBy("part").applyInArrow(combine, "block long, part int, totals binary, first binary"), name)
+    return materialize(sent.groupBy("part").applyInArrow(combine, "block long, part int, totals binary, first binary"), name, compression="none")
 
 
 def by_block(totals: DataFrame, name: str) -> DataFrame:
     """The totals of each block in one row, as column `name`."""
     own = totals.filter("block is not null").groupBy("block")
-    return keep_by_block(own.agg(F.array_sort(F.collect_list(F.struct("part", "totals", "first"))).alias(name)), name)
+    return keep_by_block(own.agg(F.array_sort(F.collect_list(F.struct("part", "totals", "first"))).alias(name)), name, "none")
 
 
 def each_block(blocks: DataFrame, work: Callable[[int, Block, list], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
@@ -227,7 +227,7 @@ def score(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col: str
     row; null text is empty; a null `held_out` counts as false.
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("doc"), F.coalesce(F.col(f"`{held_out}`"), F.lit(False)).alias("held_out"), F.col(f"`{text_col}`").alias("text"))
-    blocks = keep_by_block(cut_blocks(rows), "word_blocks")
+    blocks = keep_by_block(cut_blocks(rows), "word_blocks", "none")
     size = blocks.agg(F.sum("n_words"), F.sum("n_tokens")).first()
     word_bits, pair_bits = (max(4, int((n or 0) / PART_KEYS).bit_length()) for n in size)
     numbers = blocks.drop("docs", "n_words", "n_tokens")

@@ -3,8 +3,12 @@
 Every run of words gets a Rabin-Karp fingerprint from running sums of a polynomial, so runs of all
 lengths cost the same. The corpus adds up fingerprints; a run is asked about only if both runs that
 are one word shorter are frequent, which spares nearly all long ones. Blocks of documents are the
-pointers to the occurrences: a block learns which of its fingerprints are frequent, and only those
-become text. Their counts are then added up by text, so that two phrases never share a count.
+pointers to the occurrences: a block learns which of its fingerprints are frequent, and the first
+block that has one turns it into text.
+
+That all occurrences have this text is verified: for groups of fingerprints, a checksum of the text of
+every occurrence must equal that of the phrases times their counts. If two phrases share a
+fingerprint, it does not, and everything is counted anew with other fingerprints.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areahealth.llm.blocks import BLOCK_BYTES, corpus_totals, each_block, keep_by_block, numbers, write_blocks
-from areahealth.llm.words import _power_tables, byte_class, chunks, eights, find_words, gather, mix
+from areahealth.llm.words import _hashes, _power_tables, byte_class, chunks, find_words, gather, mix
 from areahealth.session import materialize
 
 #: Marks that no phrase crosses.
@@ -30,20 +35,21 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 0x20
 #: Parts in which each language is ranked before its best phrases meet in one task.
 RANK_PARTS = 64
+#: Groups of fingerprints with a checksum of their own.
+CHECKSUMS = 64
 
 
 class Runs:
     """The words of some texts, and fingerprints of the runs of words within a piece and language."""
 
-    def __init__(self, rows: pa.RecordBatch):
+    def __init__(self, rows: pa.RecordBatch, attempt: int = 0):
         self.words = find_words(rows.column("text"), IN_WORDS)
-        self.eights = eights(LOWER[self.words.data])
         owner = self.words.owner()
         breaks = np.concatenate([[0], np.cumsum(IS_BREAK[self.words.data])])[self.words.start]
         langs = rows.column("lang").dictionary_encode()
         self.langs = langs.dictionary.to_pylist()
         self.lang = langs.indices.to_numpy()[owner]
-        seeds = np.array([int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), "little") for x in self.langs], dtype=np.uint64)
+        seeds = np.array([int.from_bytes(hashlib.blake2b(f"{attempt} {x}".encode(), digest_size=8).digest(), "little") for x in self.langs], dtype=np.uint64)
         self.seed = seeds[self.lang] if len(owner) else owner.astype(np.uint64)
         power, self.inverse = _power_tables(len(owner) + 1)
         self.sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(self.words.hashes * power[: len(owner)])])
@@ -67,38 +73,17 @@ class Runs:
             start = start[known[start] & known[start + 1]]
         return start, self.prints(start, size)
 
-    def tally(self, start: np.ndarray, keys: np.ndarray, size: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
-        """Distinct runs as text with their numbers. Runs with one fingerprint are compared word by word,
-        and those that differ from its first are counted by themselves."""
-        while len(start):
-            _, example, places = np.unique(keys, return_index=True, return_inverse=True)
-            same = np.ones(len(start), dtype=bool)
-            for k in range(size):
-                same &= self.equal_words(start + k, (start[example] + k)[places])
-            yield self.text(start[example], size), np.bincount(places[same], minlength=len(example))
-            start, keys = start[~same], keys[~same]
-
-    def equal_words(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        """Whether two words have the same bytes, eight at a time."""
-        start, size = self.words.start, self.words.end - self.words.start
-        same = size[one] == size[other]
-        left = np.flatnonzero(same & (one != other))
-        depth = 0
-        while len(left):
-            a, b = (self.eights[start[x[left]] + depth] for x in (one, other))
-            beyond = np.maximum(depth + 8 - size[one[left]], 0).astype(np.uint64) * np.uint64(8)
-            differs = (a >> beyond) != (b >> beyond)
-            same[left[differs]] = False
-            depth += 8
-            left = left[~differs & (size[one[left]] > depth)]
-        return same
-
     def text(self, start: np.ndarray, size: int) -> pa.Array:
         """The runs as text, in lower case and with single spaces."""
-        ends, joined = self.joined
-        width = ends[start + size] - 1 - ends[start]
-        offsets = np.concatenate([[0], np.cumsum(width)]).astype(np.int64)
-        return pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(offsets), pa.py_buffer(joined[gather(ends[start], width)]))
+        at, data = self.joined
+        width = at[start + size] - 1 - at[start]
+        offsets = np.concatenate([[0], np.cumsum(width)]).astype(np.int32)
+        return pa.StringArray.from_buffers(len(start), pa.py_buffer(offsets), pa.py_buffer(data[gather(at[start], width)]))
+
+    def text_hashes(self, start: np.ndarray, size: int) -> np.ndarray:
+        """Hashes of the bytes of that text, which have nothing in common with the fingerprints."""
+        at, data = self.joined
+        return _hashes(data, at[start], at[start + size] - 1, False) if len(start) else start.astype(np.uint64)
 
     @cached_property
     def joined(self) -> tuple[np.ndarray, np.ndarray]:
@@ -128,43 +113,66 @@ def frequent_runs(docs: DataFrame, lang_col: str, text_col: str, most_words: int
     """
     rows = docs.select(F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit("und")).alias("lang"), F.col(f"`{text_col}`").alias("text"))
     blocks = write_blocks(rows, "phrase_blocks")
+    for attempt in count():
+        table = materialize(count_runs(blocks, most_words, least, attempt), "frequent-phrases")
+        checks = table.filter("size < 0").groupBy("size").agg(F.sum("count").alias("check"))
+        if checks.filter(F.col("check") % F.lit(str(2**64)).cast("decimal(20,0)") != 0).isEmpty():
+            return table.filter("size >= 0").select("lang", "size", "phrase", F.col("count").cast("long").alias("count"))
+
+
+def count_runs(blocks: DataFrame, most_words: int, least: int, attempt: int) -> DataFrame:
+    """Frequent runs as in `frequent_runs`, and rows of negative size with checksums that are 0 modulo
+    2**64 unless two runs share a fingerprint."""
     documents = ("lang", "text")
-    known = lambda cells: [np.sort(numbers(cells[f"runs_{k}"]).view(np.uint64)) for k in range(1, most_words + 1) if f"runs_{k}" in cells]
+
+    def known(cells: dict) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Sorted fingerprints of each length, with the counts of those that this block writes."""
+        found = []
+        for size in range(1, most_words + 1):
+            if f"runs_{size}" in cells:
+                keys = numbers(cells[f"runs_{size}"], "key").view(np.uint64)
+                order = np.argsort(keys)
+                found.append((keys[order], numbers(cells[f"runs_{size}"], "own")[order].copy()))
+        return found
 
     def ask(cells: dict, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        frequent = known(cells)
-        keys, counts = np.unique(np.concatenate([Runs(part).possible(frequent)[1] for part in chunks(rows, size=BLOCK_BYTES // 2)]), return_counts=True)
+        frequent = [keys for keys, _ in known(cells)]
+        found = [Runs(part, attempt).possible(frequent)[1] for part in chunks(rows, size=BLOCK_BYTES // 2)]
+        keys, counts = np.unique(np.concatenate(found), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), cells["block"].as_py())), pa.array(keys.view(np.int64)), pa.array(counts)], ["block", "key", "n"])
 
     def write(cells: dict, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        frequent, found = known(cells), []
+        frequent, checks = known(cells), np.zeros(CHECKSUMS, dtype=np.uint64)
         for part in chunks(rows, size=BLOCK_BYTES // 2):
-            runs = Runs(part)
+            runs = Runs(part, attempt)
             for lang, name in enumerate(runs.langs):
-                found.append(counted(name, 0, pa.array([""]), pa.array([int((runs.lang == lang).sum())])))
-            for size in range(1, most_words + 1):
-                start, keys = runs.possible(frequent[: size - 1])
-                known_here = contains(frequent[size - 1], keys)
-                start, keys = start[known_here], keys[known_here]
-                for lang, name in enumerate(runs.langs):
-                    own = runs.lang[start] == lang
-                    found += [counted(name, size, text.cast(pa.string()), pa.array(n)) for text, n in runs.tally(start[own], keys[own], size)]
-        sums = pa.Table.from_batches(found).group_by(["lang", "size", "phrase"]).aggregate([("n", "sum")])
-        yield from sums.rename_columns({"n_sum": "n"}).select(["lang", "size", "phrase", "n"]).to_batches()
+                yield counted([name], 0, pa.array([""]), np.array([(runs.lang == lang).sum()]))
+            for size, (known_keys, own) in enumerate(frequent, 1):
+                start, keys = runs.possible([k for k, _ in frequent[: size - 1]])
+                here = contains(known_keys, keys)
+                start, keys = start[here], keys[here]
+                hashes, group = runs.text_hashes(start, size), (keys % np.uint64(CHECKSUMS)).astype(np.int64)
+                np.add.at(checks, group, hashes)
+                at = np.searchsorted(known_keys, keys)
+                mine = np.flatnonzero(own[at] > 0)
+                mine = mine[np.unique(at[mine], return_index=True)[1]]
+                total = own[at[mine]]
+                own[at[mine]] = 0  # written once
+                np.subtract.at(checks, group[mine], hashes[mine] * total.astype(np.uint64))
+                yield counted([runs.langs[i] for i in runs.lang[start[mine]].tolist()], size, runs.text(start[mine], size), total)
+        yield pa.RecordBatch.from_arrays([pa.array([None] * CHECKSUMS, pa.string()), pa.array(-1 - np.arange(CHECKSUMS), pa.int32()), pa.array([""] * CHECKSUMS), pa.array(checks.view(np.int64))], ["lang", "size", "phrase", "n"])
 
     told = blocks
     for size in range(1, most_words + 1):
-        asked = corpus_totals(each_block(told, ask, "block long, key long, n long", documents), "n")
-        answer = asked.filter(F.col("all_n") >= least).groupBy("block").agg(F.collect_list("key").alias(f"runs_{size}"))
-        told = told.join(keep_by_block(answer, f"frequent_runs_{size}"), "block", "left")
+        asked = corpus_totals(each_block(told, ask, "block long, key long, n long", documents), "n").withColumn("writer", F.min("block").over(Window.partitionBy("key")))
+        answer = F.collect_list(F.struct("key", F.when(F.col("writer") == F.col("block"), F.col("all_n")).otherwise(0).alias("own"))).alias(f"runs_{size}")
+        told = told.join(keep_by_block(asked.filter(F.col("all_n") >= least).groupBy("block").agg(answer), f"frequent_runs_{size}"), "block", "left")
     found = each_block(told, write, "lang string, size int, phrase string, n long", documents)
-    counts = found.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("count"))
-    return materialize(counts.filter((F.col("count") >= least) | (F.col("size") == 0)), "frequent-phrases")
+    return found.groupBy("lang", "size", "phrase").agg(F.sum(F.col("n").cast("decimal(20,0)")).alias("count"))
 
 
-def counted(lang: str, size: int, phrases: pa.Array, counts: pa.Array) -> pa.RecordBatch:
-    n = len(phrases)
-    return pa.RecordBatch.from_arrays([pa.array([lang] * n, pa.string()), pa.array(np.full(n, size), pa.int32()), phrases, counts.cast(pa.int64())], ["lang", "size", "phrase", "n"])
+def counted(langs: list[str], size: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(np.full(len(phrases), size), pa.int32()), phrases, pa.array(counts.astype(np.int64))], ["lang", "size", "phrase", "n"])
 
 
 def mine_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", most_words: int = 3, least: int = 10, most_phrases: int = 2000, swallowed_percent: int = 50) -> DataFrame:
