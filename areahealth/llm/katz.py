@@ -128,7 +128,7 @@ def cut_blocks(docs: DataFrame) -> DataFrame:
                 ["block", "docs", "held_out", "lengths", "words", "tokens", "n_words", "n_tokens"])
 
         for batch in batches:
-            for part in chunks(batch):
+            for part in chunks(batch, size=1 << 18):
                 found = find_words(part.column("text"))
                 counts = np.diff(found.first)
                 own = np.full(len(found.hashes) + len(counts), END)
