@@ -109,6 +109,14 @@ def test_hard_negatives_equal_all_scores(spark, monkeypatch):
     assert sorted(tuple(x) for x in hard_negatives.mine_negatives(table, F.col("vec_id") % 50 == 0).collect()) == sorted(want)
 
 
+def test_pairs_of_blocks_are_not_broadcast(spark):
+    # small anchors times all blocks of rows would pass through the driver
+    table = spark.range(3000).select(F.col("id").alias("vec_id"), F.array(F.sin("id"), F.cos("id")).alias("embedding"), (F.col("id") % 3).alias("label"))
+    found = hard_negatives.mine_negatives(table, F.col("vec_id") % 100 == 0)
+    assert "Broadcast" not in found._jdf.queryExecution().toString()
+    assert found.select("anchor_id").distinct().count() == 30
+
+
 def test_empty_tables(spark):
     texts = spark.createDataFrame([], "doc_id long, text string, lang string")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
