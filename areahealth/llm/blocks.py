@@ -19,6 +19,8 @@ from areahealth.session import scratch_path
 
 #: Bytes of text in a block, about; a longer text is a block of its own.
 BLOCK_BYTES = 1 << 22
+#: Keys in one partition of an exchange, about.
+PART_KEYS = 1 << 20
 
 
 def write_blocks(docs: DataFrame, name: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -54,7 +56,7 @@ def keep_by_block(rows: DataFrame, name: str, compression: str = "zstd") -> Data
     holds megabytes, there are more buckets than a session's usual partitions.
     """
     spark = rows.sparkSession
-    table, buckets = f"{name}_{uuid.uuid4().hex}", 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table, buckets = f"{name.replace('-', '_')}_{uuid.uuid4().hex}", 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows.write.option("path", scratch_path(spark, name)).option("compression", compression).bucketBy(buckets, "block").saveAsTable(table)
     kept = spark.table(table)
     # the files stay in the shared folder; only their name in the session's catalogue goes
@@ -86,3 +88,66 @@ def numbers(cell: pa.Scalar | None, field: str | None = None) -> np.ndarray:
     if values is None:
         return np.zeros(0, dtype=np.int64)
     return (values.field(field) if field else values).to_numpy(zero_copy_only=False)
+
+
+def pack(values: np.ndarray) -> bytes:
+    """An array, compressed with its equal-ranked bytes side by side."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpack(data: bytes, kind: str) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(width, -1).T).view(kind).reshape(-1)
+
+
+def keyed(block: int, keys: np.ndarray, values: np.ndarray, bits: int) -> pa.RecordBatch:
+    """A block's sorted keys with their values as packed rows, one for each range of keys by their leading bits."""
+    edges = np.searchsorted((keys >> np.uint64(64 - bits)).astype(np.int64), np.arange((1 << bits) + 1))
+    full = np.flatnonzero(np.diff(edges))
+    packed = lambda x: pa.array([pack(x[edges[p] : edges[p + 1]]) for p in full], pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(np.full(len(full), block)), pa.array(full, pa.int32()), packed(keys), packed(values)], ["block", "part", "keys", "values"])
+
+
+def add_up(sent: DataFrame, kind: str, name: str, finish: Callable[[np.ndarray], np.ndarray] | None = None, summary: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
+    """Add up the values of type `kind` by key over the rows from `keyed`, and write each block's totals.
+
+    There is a row for each `block` and range of keys, `part`: `totals`, after `finish`, in the order of the
+    block's keys, and `first`, which marks each key for one of the blocks that sent it. With `summary`,
+    rows without a block have what it makes of the totals of all keys in a range. The only copy of all
+    this is bucketed by block, so `by_block` moves nothing.
+    """
+
+    def combine(table: pa.Table) -> pa.Table:
+        values = [unpack(v, kind) for v in table.column("values").to_pylist()]
+        keys = np.concatenate([unpack(k, "<u8") for k in table.column("keys").to_pylist()])
+        _, example, places = np.unique(keys, return_index=True, return_inverse=True)
+        both = np.concatenate(values)
+        sums = np.bincount(places, both.real) + 1j * np.bincount(places, both.imag) if kind == "<c16" else np.bincount(places, both)
+        sums = sums.astype(kind)
+        told = finish(sums) if finish else sums
+        first = np.zeros(len(keys), dtype=bool)
+        first[example] = True
+        ends = np.cumsum([0, *map(len, values)])
+        part = table.column("part")[0].as_py()
+        rows = [(b, part, pack(told[places[a:z]]), np.packbits(first[a:z]).tobytes()) for b, a, z in zip(table.column("block").to_pylist(), ends[:-1], ends[1:], strict=True)]
+        if summary:
+            rows.append((None, part, summary(sums).tobytes(), b""))
+        return pa.Table.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.binary(), pa.binary()), strict=True)], ["block", "part", "totals", "first"])
+
+    found = sent.groupBy("part").applyInArrow(combine, "block long, part int, totals binary, first binary")
+    return keep_by_block(found.repartition("block"), name, "none")
+
+
+def by_block(totals: DataFrame, name: str) -> DataFrame:
+    """The totals of each block in one row, as column `name`."""
+    own = totals.filter("block is not null").groupBy("block")
+    return own.agg(F.array_sort(F.collect_list(F.struct("part", "totals", "first"))).alias(name))
+
+
+def answers(cell: pa.Scalar, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """A block's totals in the order of its keys, and which keys are marked for it."""
+    parts = [(unpack(p["totals"], kind), p["first"]) for p in cell.as_py() or []]
+    first = [np.unpackbits(np.frombuffer(bits, dtype=np.uint8), count=len(x)).astype(bool) for x, bits in parts]
+    return np.concatenate([x for x, _ in parts] or [np.zeros(0, dtype=kind)]), np.concatenate(first or [np.zeros(0, dtype=bool)])
