@@ -3,8 +3,9 @@
 Every run of words gets a Rabin-Karp fingerprint from running sums of a polynomial, so runs of all
 lengths cost the same. The corpus adds up fingerprints; a run is asked about only if both runs that
 are one word shorter are frequent, which spares nearly all long ones. Blocks of documents are the
-pointers to the occurrences: a block learns which of its fingerprints are frequent, and the first
-block that has one turns it into text.
+pointers to the occurrences: a block learns how often each of its fingerprints occurs, and one block
+that has a frequent one turns it into text. Answers come in the order of the questions, which a block
+works out again, so the fingerprints themselves travel only once and packed.
 
 That all occurrences have this text is verified: for groups of fingerprints, a checksum of the text of
 every occurrence must equal that of the phrases times their counts. If two phrases share a
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from areahealth.llm.blocks import BLOCK_BYTES, corpus_totals, each_block, keep_by_block, numbers, write_blocks
+from areahealth.llm.blocks import BLOCK_BYTES, PART_KEYS, add_up, answers, by_block, each_block, keyed, write_blocks
 from areahealth.llm.words import _hashes, _power_tables, byte_class, chunks, find_words, gather, mix
 from areahealth.session import materialize
 
@@ -124,31 +125,38 @@ def count_runs(blocks: DataFrame, most_words: int, least: int, attempt: int) ->
     """Frequent runs as in `frequent_runs`, and rows of negative size with checksums that are 0 modulo
     2**64 unless two runs share a fingerprint."""
     documents = ("lang", "text")
-
-    def known(cells: dict) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Sorted fingerprints of each length, with the counts of those that this block writes."""
-        found = []
-        for size in range(1, most_words + 1):
-            if f"runs_{size}" in cells:
-                keys = numbers(cells[f"runs_{size}"], "key").view(np.uint64)
-                order = np.argsort(keys)
-                found.append((keys[order], numbers(cells[f"runs_{size}"], "own")[order].copy()))
-        return found
+    text_bytes = blocks.agg(F.sum(F.aggregate("text", F.lit(0).cast("long"), lambda n, x: n + F.coalesce(F.octet_length(x), F.lit(0))))).first()[0]
+    # a word and the space after it have some eight bytes
+    bits = max(4, int((text_bytes or 0) / 8 / PART_KEYS).bit_length())
+
+    def asked(parts: list[Runs], frequent: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted fingerprints of the next length that can be frequent, and how often the block has them."""
+        return np.unique(np.concatenate([runs.possible(frequent)[1] for runs in parts]), return_counts=True)
+
+    def known(cells: dict, rows: pa.RecordBatch) -> tuple[list[Runs], list[np.ndarray], list[np.ndarray]]:
+        """The block's runs; for each length answered so far the sorted fingerprints of the frequent ones,
+        and the counts of those that this block writes."""
+        parts, frequent, own = [Runs(part, attempt) for part in chunks(rows, size=BLOCK_BYTES // 2)], [], []
+        while (name := f"totals_{len(frequent) + 1}") in cells:
+            totals, mine = answers(cells[name], "<u8")
+            often = totals >= least
+            own.append(np.where(mine, totals, 0)[often])
+            frequent.append(asked(parts, frequent)[0][often])
+        return parts, frequent, own
 
     def ask(cells: dict, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        frequent = [keys for keys, _ in known(cells)]
-        found = [Runs(part, attempt).possible(frequent)[1] for part in chunks(rows, size=BLOCK_BYTES // 2)]
-        keys, counts = np.unique(np.concatenate(found), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), cells["block"].as_py())), pa.array(keys.view(np.int64)), pa.array(counts)], ["block", "key", "n"])
+        parts, frequent, _ = known(cells, rows)
+        keys, counts = asked(parts, frequent)
+        yield keyed(cells["block"].as_py(), keys, counts.astype(np.uint64), bits)
 
     def write(cells: dict, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        frequent, checks = known(cells), np.zeros(CHECKSUMS, dtype=np.uint64)
-        for part in chunks(rows, size=BLOCK_BYTES // 2):
-            runs = Runs(part, attempt)
+        parts, frequent, owned = known(cells, rows)
+        checks = np.zeros(CHECKSUMS, dtype=np.uint64)
+        for runs in parts:
             for lang, name in enumerate(runs.langs):
                 yield counted([name], 0, pa.array([""]), np.array([(runs.lang == lang).sum()]))
-            for size, (known_keys, own) in enumerate(frequent, 1):
-                start, keys = runs.possible([k for k, _ in frequent[: size - 1]])
+            for size, (known_keys, own) in enumerate(zip(frequent, owned, strict=True), 1):
+                start, keys = runs.possible(frequent[: size - 1])
                 here = contains(known_keys, keys)
                 start, keys = start[here], keys[here]
                 hashes, group = runs.text_hashes(start, size), (keys % np.uint64(CHECKSUMS)).astype(np.int64)
@@ -158,15 +166,14 @@ def count_runs(blocks: DataFrame, most_words: int, least: int, attempt: int) ->
                 mine = mine[np.unique(at[mine], return_index=True)[1]]
                 total = own[at[mine]]
                 own[at[mine]] = 0  # written once
-                np.subtract.at(checks, group[mine], hashes[mine] * total.astype(np.uint64))
+                np.subtract.at(checks, group[mine], hashes[mine] * total)
                 yield counted([runs.langs[i] for i in runs.lang[start[mine]].tolist()], size, runs.text(start[mine], size), total)
         yield pa.RecordBatch.from_arrays([pa.array([None] * CHECKSUMS, pa.string()), pa.array(-1 - np.arange(CHECKSUMS), pa.int32()), pa.array([""] * CHECKSUMS), pa.array(checks.view(np.int64))], ["lang", "size", "phrase", "n"])
 
     told = blocks
     for size in range(1, most_words + 1):
-        asked = corpus_totals(each_block(told, ask, "block long, key long, n long", documents), "n").withColumn("writer", F.min("block").over(Window.partitionBy("key")))
-        answer = F.collect_list(F.struct("key", F.when(F.col("writer") == F.col("block"), F.col("all_n")).otherwise(0).alias("own"))).alias(f"runs_{size}")
-        told = told.join(keep_by_block(asked.filter(F.col("all_n") >= least).groupBy("block").agg(answer), f"frequent_runs_{size}"), "block", "left")
+        sent = each_block(told, ask, "block long, part int, keys binary, values binary", documents)
+        told = told.join(by_block(add_up(sent, "<u8", f"run-counts-{size}"), f"totals_{size}"), "block", "left")
     found = each_block(told, write, "lang string, size int, phrase string, n long", documents)
     return found.groupBy("lang", "size", "phrase").agg(F.sum(F.col("n").cast("decimal(20,0)")).alias("count"))
 

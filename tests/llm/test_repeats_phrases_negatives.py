@@ -82,6 +82,15 @@ def test_phrases_equal_the_definition(spark):
         assert len({x[0] for x in want}) == 3
 
 
+def test_blocks_ask_about_their_phrases_in_a_few_packed_rows(spark, monkeypatch):
+    asked, add_up = [], phrases.add_up
+    monkeypatch.setattr(phrases, "add_up", lambda sent, *rest: (asked.append(sent.count()), add_up(sent, *rest))[1])
+    text = " ".join(f"w{i % 997}" for i in range(20_000))
+    found = phrases.mine_phrases(spark.createDataFrame([("en", text)], "lang string, text string").coalesce(1))
+    assert found.count() > 0
+    assert len(asked) == 3 and max(asked) <= 16  # not a row for each of 997 runs
+
+
 def test_phrase_scores_are_exact_beyond_64_bits(spark, monkeypatch):
     a, left, right = 3_000_000_019, 3_000_000_021, 3_000_000_037
     table = spark.createDataFrame([("en", 2, "a b", a), ("en", 1, "a", left), ("en", 1, "b", right), ("en", 0, "", 10**11)], "lang string, size int, phrase string, count long")
