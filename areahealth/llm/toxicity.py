@@ -4,8 +4,9 @@ Categories are predicted one after the other: each logistic model sees the words
 probabilities of the categories before it. In training those probabilities come from models that
 have not seen the row (out-of-fold), as they will at prediction.
 
-The models are fitted in one task on a sample of labelled texts of bounded, stated size. Scoring
-covers every text whole; the fitted weights are a few thousand numbers at most.
+The models learn from a sample of labelled texts of bounded, stated size. Many tasks count the
+features of those texts; the one task that fits gets only the chosen features, never the texts.
+Scoring covers every text whole; the fitted weights are a few thousand numbers at most.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areahealth.llm.words import ALPHANUMERIC, chunks, find_words, mix, span_hashes
+from areahealth.session import materialize
 
 #: Labelled texts that the models are fitted on, at most (about: rows are chosen by hash).
 TRAINING_ROWS = 10_000
@@ -110,36 +112,52 @@ class Chain:
         return out
 
 
-def fit_chain(rows: np.ndarray, hashes: np.ndarray, labels: np.ndarray, categories: tuple[str, ...]) -> Chain:
-    """Fit the chain on texts given by their features (row, hash) and 0/1 labels by category."""
-    known, columns, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-    n, strength = len(labels), np.zeros(len(known))
-    for target in labels.T:
-        share = target.mean()
-        hits = np.bincount(columns, target[rows], minlength=len(known))
-        strength = np.maximum(strength, (hits - counts * share) ** 2 / np.maximum(counts * share * (1 - share), 1e-9))
-    strength[(counts < LEAST_TEXTS) | (counts > COMMON_SHARE * n)] = 0
-    chosen = np.sort(np.argsort(-strength, kind="stable")[:FEATURES])
-    chosen = chosen[strength[chosen] > 0]
-    place = np.full(len(known), -1)
-    place[chosen] = np.arange(len(chosen))
-    used = place[columns] >= 0
-    rows, columns = rows[used], place[columns][used]
+def fit_chain(rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, n_columns: int) -> list[np.ndarray]:
+    """Weights of each category's model, from the texts' features (row, column) and 0/1 labels by category."""
+    n = len(labels)
     fold = np.arange(n) % FOLDS
     earlier, weights = np.zeros((n, 0)), []
     for target in labels.T:
-        weights.append(fit(rows, columns, earlier, target, len(chosen)))
+        weights.append(fit(rows, columns, earlier, target, n_columns))
         unseen = np.zeros(n)
         for k in range(FOLDS):
             train, test = fold != k, fold == k
             renumber = np.cumsum(train) - 1
             own = train[rows]
-            part = fit(renumber[rows[own]], columns[own], earlier[train], target[train], len(chosen))
+            part = fit(renumber[rows[own]], columns[own], earlier[train], target[train], n_columns)
             d = 1 + earlier.shape[1]
             score = part[0] + earlier @ part[1:d] + np.bincount(rows, part[d:][columns], minlength=n)
             unseen[test] = probability(score)[test]
         earlier = np.column_stack([earlier, unseen])
-    return Chain(categories, known[chosen], tuple(weights))
+    return weights
+
+
+def choose_features(texts: DataFrame, targets: list[str]) -> np.ndarray:
+    """Hashes of the features that tell the 0/1 columns `targets` apart best, in ascending order."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch):
+                owner, found = features(part.column("text"))
+                known, place, counts = np.unique(found, return_inverse=True, return_counts=True)
+                hits = [np.bincount(place, part.column(c).to_numpy()[owner], minlength=len(known)) for c in targets]
+                yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), pa.array(counts), *(pa.array(x, pa.float64()) for x in hits)], ["feature", "n", *targets])
+
+    totals = texts.agg(F.count("*").alias("n"), *[F.avg(c).alias(c) for c in targets]).first()
+    if not totals["n"]:
+        return np.zeros(0, dtype=np.uint64)
+    found = texts.select("text", *targets).mapInArrow(count, ", ".join(["feature long, n long", *(f"{c} double" for c in targets)]))
+    found = found.groupBy("feature").agg(*[F.sum(c).alias(c) for c in ("n", *targets)]).filter(F.col("n").between(LEAST_TEXTS, COMMON_SHARE * totals["n"]))
+
+    def strength(target: str) -> Column:
+        share = totals[target]
+        beyond = F.col(target) - F.col("n") * share
+        return beyond * beyond / F.greatest(F.col("n") * share * (1 - share), F.lit(1e-9))
+
+    found = found.select("feature", F.greatest(F.lit(0.0), *map(strength, targets)).alias("strength")).filter("strength > 0")
+    # hashes have no sign: as longs, the upper half of them is negative
+    best = found.orderBy(F.desc("strength"), F.col("feature") < 0, "feature").limit(FEATURES).collect()
+    return np.sort(np.array([r.feature for r in best], dtype=np.int64).view(np.uint64))
 
 
 def train(docs: DataFrame, labels: DataFrame, categories: list[str], id_col: str = "doc_id", text_col: str = "text", most_rows: int = TRAINING_ROWS) -> Chain:
@@ -150,29 +168,35 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], id_col: str
     known = labels.dropna(subset=[id_col, *categories]).groupBy(F.col(id_col).alias("_id")).agg(*[F.max(F.col(c).cast("double")).alias(f"_{i}") for i, c in enumerate(categories)])
     share = min(1.0, most_rows / max(known.count(), 1))
     sample = known.filter(F.pmod(F.xxhash64("_id"), F.lit(HASHES)) < int(HASHES * share))
-    # bounded: `most_rows` rows of an id and a few numbers
-    texts = docs.select(F.col(f"`{id_col}`").alias("_id"), F.col(f"`{text_col}`").alias("text")).join(F.broadcast(sample), "_id")
+    texts = docs.select(F.col(f"`{id_col}`").alias("_id"), F.col(f"`{text_col}`").alias("text"))
     targets = [f"_{i}" for i in range(len(categories))]
+    # bounded: `most_rows` rows of an id and a few numbers
+    texts = texts.join(F.broadcast(sample), "_id").select("text", *targets, F.xxhash64("_id", "text").alias("_order"))
+    texts = materialize(texts, "labelled-texts")
+    chosen = choose_features(texts, targets)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, hashes, values, n = [], [], [], 0
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch):
-                owner, found = features(part.column("text"))
-                rows.append(owner + n)
-                hashes.append(found)
-                values.append(np.column_stack([part.column(c).to_numpy() for c in targets]))
-                n += part.num_rows
-        if n:
-            chain = fit_chain(np.concatenate(rows), np.concatenate(hashes), np.concatenate(values), tuple(categories))
-            yield pa.RecordBatch.from_arrays([pa.array([chain.features.tobytes()]), pa.array([[w.tobytes() for w in chain.weights]])], ["features", "weights"])
+                rows, columns = features(part.column("text"), chosen)
+                ends = np.searchsorted(rows, np.arange(part.num_rows + 1)).astype(np.int32)
+                own = pa.ListArray.from_arrays(ends, columns.astype(np.int32))
+                yield pa.RecordBatch.from_arrays([own, *(part.column(c) for c in (*targets, "_order"))], ["features", *targets, "_order"])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [batch for batch in batches if batch.num_rows]
+        if parts:
+            lengths, columns = (np.concatenate(x) for x in zip(*((p.column("features").value_lengths(), p.column("features").flatten()) for p in parts), strict=True))
+            labels = np.concatenate([np.column_stack([p.column(c) for c in targets]) for p in parts])
+            weights = fit_chain(np.repeat(np.arange(len(labels)), lengths), columns.astype(np.int64), labels, len(chosen))
+            yield pa.RecordBatch.from_arrays([pa.array([[w.tobytes() for w in weights]])], ["weights"])
+
+    marked = texts.mapInArrow(mark, ", ".join(["features array<int>", *(f"{c} double" for c in targets), "_order long"]))
     # in a fixed order, so that every run has the same folds and weights
-    ordered = texts.select("text", *targets, F.xxhash64("_id", "text").alias("_order")).repartition(1).sortWithinPartitions("_order")
-    fitted = ordered.mapInArrow(run, "features binary, weights array<binary>").collect()
+    fitted = marked.repartition(1).sortWithinPartitions("_order").mapInArrow(run, "weights array<binary>").collect()
     if not fitted:
-        return Chain(tuple(categories), np.zeros(0, dtype=np.uint64), tuple(np.array([-30.0, *[0.0] * i]) for i in range(len(categories))))
-    return Chain(tuple(categories), np.frombuffer(fitted[0].features, dtype=np.uint64), tuple(np.frombuffer(w) for w in fitted[0].weights))
+        return Chain(tuple(categories), chosen, tuple(np.array([-30.0, *[0.0] * i]) for i in range(len(categories))))
+    return Chain(tuple(categories), chosen, tuple(np.frombuffer(w) for w in fitted[0].weights))
 
 
 def score(docs: DataFrame, chain: Chain, text_col: str = "text") -> DataFrame:
